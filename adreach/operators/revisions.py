@@ -80,3 +80,14 @@ def revision_deltas(delivery: DataFrame, exports: DataFrame, key: tuple[str, ...
         "prev_impressions",
         (F.col("impressions") - F.col("prev_impressions")).alias("delta"),
     )
+
+
+def merge_latest(target: DataFrame, source: DataFrame, exports: DataFrame, columns: list[str],
+                 key: tuple[str, ...] = CELL_KEY) -> DataFrame:
+    """Upsert ``source`` into ``target``: one row per cell over both, its latest version.
+
+    Merging the same source twice, or the source in any order, gives the same
+    table, because the latest version is a maximum.
+    """
+    both = target.select(*columns).unionByName(source.select(*columns))
+    return latest_versions(with_export_time(both, exports), key).select(*columns)

@@ -108,7 +108,6 @@ SELECT nullif(substr(date, 1, 7), '') AS month, count(*) AS rows,
 FROM delivery_report GROUP BY 1
 """
 
-PUBLISHER_IDENTITY_RESOLUTION_SQL = None  # iterative to a fixed point; tested against a graph search
 
 
 def duplicate_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +179,29 @@ def split_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     splits.write_split(splits.with_month(tables.delivery(spark, data_dir)), "month", out)
     pieces = spark.read.schema(tables.DELIVERY_SCHEMA + ", month string").parquet(out)
     return splits.piece_summary(pieces, "month", "month")
+
+
+def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw exports (quarantining corrupt lines), upsert them into the
+    delivery table by cell, and commit the merged table as a new version.
+
+    Each step commits a new folder under ``out_dir``; a run stopped part-way
+    leaves uncommitted folders that readers ignore, so rerunning is safe.
+    """
+    from adreach.plans.exports import read_ingested
+    from adreach.sources import exports as raw
+    from adreach.sources import versioned
+
+    out = out_dir or fresh_dir(spark, "merge_new_exports")
+    classified = raw.classify_lines(tables.export_lines(spark, data_dir))
+    outcome = F.when(F.col("reason").isNull(), F.lit("delivery")).otherwise(F.lit("quarantine"))
+    ingest_path = versioned.write_version(
+        classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).withColumn("outcome", outcome),
+        f"{out}/ingest",
+        partition_by=["outcome"],
+    )
+    source = read_ingested(spark, ingest_path)
+    columns = tables.column_names(tables.PARSED_SCHEMA)
+    merged = revisions.merge_latest(tables.delivery(spark, data_dir), source, tables.exports(spark, data_dir), columns)
+    versioned.write_version(merged, f"{out}/delivery")
+    return versioned.read_current(spark, f"{out}/delivery", tables.PARSED_SCHEMA)
