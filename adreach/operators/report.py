@@ -19,6 +19,10 @@ from adreach.operators.joins import bounded_broadcast, require_columns
 from adreach.operators.markets import flag_out_of_market
 
 REPORT_KEYS = ("month", "campaign", "publisher", "buy_model")
+REPORT_SCHEMA = (
+    "month string, campaign string, publisher string, buy_model string, "
+    + ", ".join(f"{c} bigint" for c in metric_columns())
+)
 
 
 def _source_columns(cols: DeliveryColumns) -> list[str]:

@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -48,17 +47,36 @@ def sidecar_names(spark: SparkSession, sidecar_path: str) -> list[str]:
     return [n.strip("\r") for n in first["value"].rstrip("\r\n").split(",")]
 
 
+# Read marker for a quoted empty field, so that it stays an empty string while an
+# unquoted empty field reads as null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_headerless_csv(spark: SparkSession, data_path: str, sidecar_path: str,
                         types: dict[str, str] | None = None) -> DataFrame:
     """Read headerless CSV (a file, folder or glob; plain or gzip) named by its sidecar.
 
     ``types`` maps column names to Spark SQL types; other columns are strings.
-    The schema is given, never inferred, so the data is read once.
+    The schema is given, never inferred, so the data is read once. An empty
+    unquoted field is null and ``""`` is the empty string.
     """
     names = sidecar_names(spark, sidecar_path)
     types = types or {}
     schema = ", ".join(f"`{n}` {types.get(n, 'string')}" for n in names)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(data_path)
+    df = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("mode", "FAILFAST")
+        .csv(data_path)
+    )
+    cols = []
+    for n in names:
+        c = F.col(f"`{n}`")
+        if types.get(n, "string") == "string":
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(n))
+    return df.select(*cols)
 
 
 def write_report_tsv(report: DataFrame, path: str, keys: tuple[str, ...] = ("month", "campaign", "publisher", "buy_model")) -> None:
@@ -78,7 +96,22 @@ def write_report_tsv(report: DataFrame, path: str, keys: tuple[str, ...] = ("mon
 
 
 def read_report_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("sep", "\t").option("header", "true").csv(path)
+    """Read a report written by :func:`write_report_tsv` with the given schema."""
+    df = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("sep", "\t")
+        .option("header", "true")
+        .csv(path)
+    )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_prepared_exports(lines: DataFrame, out_dir: str, sample_size: int = 750, seed: int = 42) -> DataFrame:

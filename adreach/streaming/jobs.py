@@ -19,20 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adreach.config import CELL_KEY, DEFAULT_COLUMNS
 from adreach.functions.dates import month_of, parse_day
-from adreach.functions.metrics import conditional_sum, metric_columns, split_metrics, total_sum
+from adreach.functions.metrics import conditional_sum, split_metrics, total_sum
 from adreach.operators.joins import bounded_broadcast
 from adreach.operators.markets import flag_out_of_market
-from adreach.operators.report import REPORT_KEYS
+from adreach.operators.report import REPORT_KEYS, REPORT_SCHEMA
 from adreach.operators.revisions import ORDER_FIELDS, registrations
 from adreach.sources import exports as raw
 from adreach.sources import tables
 from adreach.sources.versioned import read_batches
 from adreach.streaming.runner import start_batches
 
-REPORT_SCHEMA = (
-    "month string, campaign string, publisher string, buy_model string, "
-    + ", ".join(f"{c} bigint" for c in metric_columns())
-)
 DAILY_SCHEMA = "campaign_id bigint, day date, impressions bigint, clicks bigint"
 ALERT_PARTS_SCHEMA = "campaign_id bigint, day date, total_imps bigint, out_imps bigint"
 INGEST_SCHEMA = tables.PARSED_SCHEMA + ", reason string, line string, outcome string"
