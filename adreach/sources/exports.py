@@ -182,7 +182,7 @@ def _typed(staged: DataFrame, strip_commas_in_numbers: bool) -> DataFrame:
     for t, _ in FIELD_SOURCES:
         v = F.col(f"__v_{t}")
         if t in NUMERIC_FIELDS and strip_commas_in_numbers:
-            v = F.regexp_replace(v, ",", "")
+            v = F.translate(v, ",", "")
         digits.append(v.alias(f"__d_{t}"))
     stage = staged.select("export_id", "line_no", "line", "__count_ok", "__verdict", *digits)
     out = ["export_id", "line_no", "line", "__count_ok", "__verdict"]
@@ -209,7 +209,7 @@ def _bad_number_standard() -> Column:
     """
     return F.exists(
         F.col("__numeric_pos"),
-        lambda p: _not_a_number(F.regexp_replace(empty_to_null(unquote(F.get(F.col("__fields"), p - 1))), ",", "")),
+        lambda p: _not_a_number(F.translate(empty_to_null(unquote(F.get(F.col("__fields"), p - 1))), ",", "")),
     )
 
 
