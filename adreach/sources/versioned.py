@@ -68,13 +68,20 @@ def batch_committed(spark: SparkSession, table: str, batch: int) -> bool:
     return commits(spark, table).where(F.col("batch") == batch).limit(1).count() > 0
 
 
-def append_batch(df: DataFrame, table: str, batch: int, partition_by: list[str] | None = None) -> bool:
+def committed_batches(spark: SparkSession, table: str) -> set[int]:
+    """Ids of the batches stored so far (one small row per batch)."""
+    return {r["batch"] for r in commits(spark, table).where(F.col("batch").isNotNull()).select("batch").collect()}
+
+
+def append_batch(df: DataFrame, table: str, batch: int, partition_by: list[str] | None = None,
+                 check: bool = True) -> bool:
     """Add one micro-batch's rows unless that batch id is already committed.
 
-    Returns False when the batch was skipped as a replay.
+    Returns False when the batch was skipped as a replay. ``check=False`` skips
+    the lookup when the caller already knows the batch is new.
     """
     spark = df.sparkSession
-    if batch_committed(spark, table, batch):
+    if check and batch_committed(spark, table, batch):
         return False
     path = f"{table}/batch-{batch}-{uuid.uuid4().hex}"
     writer = df.withColumn("batch", F.lit(batch).cast("long")).write.mode("errorifexists")

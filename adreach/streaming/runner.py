@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adreach.sources.versioned import append_batch, batch_committed
+from adreach.sources.versioned import append_batch, committed_batches
 
 
 def landing_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -37,10 +37,17 @@ def start_batches(
     is available, then stop).
     """
 
+    # Batch ids already stored, read once; a replay can only follow a restart.
+    done = committed_batches(stream.sparkSession, table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(batch.sparkSession, table, batch_id):
+        if batch_id in done:
+            # A replay of a stored batch: drain it so stateful operators still
+            # commit their state for this batch, but store nothing.
+            batch.write.format("noop").mode("overwrite").save()
             return
-        append_batch(process(batch, batch_id), table, batch_id, partition_by)
+        append_batch(process(batch, batch_id), table, batch_id, partition_by, check=False)
+        done.add(batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
