@@ -33,8 +33,8 @@ def unquote(field: Column) -> Column:
 def unquote_stripping(field: Column) -> Column:
     """Value of a raw field with every comma and quote of a quoted field deleted.
 
-    This is how the original report job read its input: ``"News, Inc"`` becomes
-    ``News Inc`` and ``"1,026"`` becomes ``1026``.
+    This is the legacy report input rule: ``"News, Inc"`` becomes ``News Inc``
+    and ``"1,026"`` becomes ``1026``.
     """
     return F.when(is_quoted(field), F.translate(field, ',"', "")).otherwise(field)
 

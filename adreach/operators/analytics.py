@@ -169,8 +169,8 @@ def region_delivery_rollup(delivery: DataFrame, markets: DataFrame, cols: Delive
 def idle_placements_by_month(df: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Placements of campaigns active in a month that delivered nothing that month.
 
-    These are the rows the original lifetime report lists for months in which
-    the placement was idle.
+    These are the rows the lifetime report lists for months in which the
+    placement was idle.
     """
     dated = df.select(month_of(cols.date).alias("month"), "campaign_id", "placement_id", "impressions")
     active = dated.where(F.col("month").isNotNull()).select("month", "campaign_id").distinct()

@@ -31,7 +31,7 @@ def geo_values(markets: DataFrame, level: str = "dma", cols: MarketColumns = DEF
 
 
 def positional_geo_values(market_lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """Market names of raw market lines read by position, as the original job did.
+    """Market names of raw, headerless market lines read by position.
 
     With empty fields dropped, an 8-field line holds the name in its fifth
     field and a shorter line in its fourth.

@@ -83,7 +83,7 @@ def snapshot_monthly(delivery: DataFrame, markets: DataFrame, cols: DeliveryColu
 
 
 def snapshot_lifetime(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """The report as the original job printed it.
+    """The lifetime form of the report.
 
     For each month and each campaign active in that month, the campaign's
     all-time metrics for every (publisher, buy model) pair it ever ran, whatever

@@ -1,4 +1,4 @@
-"""Out-of-market report jobs: the monthly report, the original lifetime report,
+"""Out-of-market report jobs: the monthly report, the lifetime report,
 the whole-table market split and its per-campaign, per-publisher and rollup views."""
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Delimited text in and out: headerless CSV named by a sidecar, prepared
 exports, and the tab-separated report.
 
-The original job read headerless CSV whose column names sat in a separate
-one-line file; these readers and writers keep that layout. The sidecar is kept
+Report jobs take headerless CSV whose column names sit in a separate one-line
+file (a sidecar); these readers and writers keep that layout. The sidecar is kept
 outside the data folder so it is never read as data. CSV options are set
 explicitly: doubled quotes inside quoted values, an empty unquoted field for
 null, and no trimming of edge spaces on either side.

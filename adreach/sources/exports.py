@@ -244,7 +244,7 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines_stripping(lines: DataFrame) -> DataFrame:
-    """Parse data lines as the original report job read them.
+    """Parse data lines with comma stripping, the legacy report input rule.
 
     Every comma and double quote inside a quoted field is deleted (``"News,
     Inc"`` gives ``News Inc``, ``"1,026"`` gives 1026); a count or id field that

@@ -50,7 +50,7 @@ GOLDEN_RATIOS = (1.5, 5.0, 2.5, 7.0)
 
 
 def golden_frames(spark):
-    """The golden delivery and markets tables, parsed by the original job's rule
+    """The golden delivery and markets tables, parsed with comma stripping
     (commas and quotes inside quoted values deleted)."""
     from pyspark.sql import functions as F
 

@@ -30,6 +30,7 @@ def test_header_rules(spark, display, expected):
     assert got == expected
 
 
+# Made-up CSV lines, some deliberately malformed.
 LINE_CASES = [
     ("a,b,c", ["a", "b", "c"], ["a", "b", "c"]),
     ('a,"b, x",c', ["a", "b x", "c"], ["a", "b, x", "c"]),

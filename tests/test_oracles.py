@@ -1,4 +1,4 @@
-"""Every job with a reference statement, against DuckDB over the same tables."""
+"""Every job that has a SQL statement of its result, against DuckDB over the same tables."""
 
 import os
 
@@ -67,7 +67,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), data_dir, sql)
