@@ -179,7 +179,7 @@ def idle_placements_by_month(df: DataFrame, cols: DeliveryColumns = DEFAULT_COLU
     delivered = (
         dated.where(F.col("month").isNotNull() & (F.col("impressions") > 0)).select("month", "placement_id").distinct()
     )
-    candidates = active.join(placements, "campaign_id")
+    candidates = placements.join(bounded_broadcast(active), "campaign_id")
     idle = candidates.join(delivered, ["month", "placement_id"], "left_anti")
     return idle.join(lifetime, "placement_id").select("month", "campaign_id", "placement_id", "lifetime_impressions")
 
@@ -207,7 +207,7 @@ def delivery_anomalies(df: DataFrame, min_impressions: int = 100_000, factor: fl
     Repeated copies of a line count once. The median runs per placement over
     its daily sums (at most one value per calendar day).
     """
-    lines = df.dropDuplicates(["export_id", "line_no"])
+    lines = df.select("export_id", "line_no", "placement_id", cols.date, "impressions").distinct()
     daily = (
         _dated(lines, cols, "placement_id", "impressions")
         .groupBy("placement_id", "day")

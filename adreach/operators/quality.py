@@ -25,7 +25,7 @@ def late_delivery_rows(delivery: DataFrame, exports: DataFrame, cols: DeliveryCo
     late = joined.where(F.col("day") < F.col("period_start"))
     return late.select(
         "export_id", "line_no", "day", "period_start", F.datediff("period_start", "day").cast("int").alias("days_late")
-    ).dropDuplicates(["export_id", "line_no"])
+    ).distinct()
 
 
 def export_row_counts(delivery: DataFrame, exports: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
@@ -49,15 +49,12 @@ def check_delivery_rows(delivery: DataFrame, markets: DataFrame, cols: DeliveryC
                         market_cols: MarketColumns = DEFAULT_MARKETS) -> DataFrame:
     """One row per distinct line with ``reasons``, the sorted codes of failed checks.
 
-    Copies of a line are collapsed by a partial aggregate that also counts them
-    (the ``repeated`` check). Checks: null_date, bad_date, null_market,
+    Copies of a line are identical, so one hash aggregate over all columns
+    collapses them and counts them (the ``repeated`` check). Checks: null_date, bad_date, null_market,
     unlisted_market, null_buy_model, null_measure, clicks_over_impressions,
     repeated.
     """
-    others = [c for c in delivery.columns if c not in ("export_id", "line_no")]
-    lines = delivery.groupBy("export_id", "line_no").agg(
-        F.count(F.lit(1)).alias("__copies"), *[F.first(c).alias(c) for c in others]
-    )
+    lines = delivery.groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("__copies"))
     listed = bounded_broadcast(
         markets.select(F.col(market_cols.market).alias("__listed_dma")).distinct().withColumn("__listed", F.lit(True))
     )

@@ -97,7 +97,8 @@ def snapshot_lifetime(delivery: DataFrame, markets: DataFrame, cols: DeliveryCol
         .where(F.col("month").isNotNull())
         .distinct()
     )
-    joined = active.join(lifetime, active["active_campaign"].eqNullSafe(lifetime["campaign"]), "inner")
+    active = bounded_broadcast(active)
+    joined = lifetime.join(active, active["active_campaign"].eqNullSafe(lifetime["campaign"]), "inner")
     return joined.select(*REPORT_KEYS, *metric_columns(cols.metrics))
 
 

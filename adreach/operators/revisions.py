@@ -19,8 +19,9 @@ ORDER_FIELDS = ("__exported_at", "export_id", "line_no")
 
 
 def registrations(exports: DataFrame) -> DataFrame:
-    """One registration per export id (the register may repeat a row)."""
-    return exports.dropDuplicates(["export_id"])
+    """One registration per export id. The register may repeat a row, always
+    identically, so a hash ``distinct`` collapses the copies."""
+    return exports.distinct()
 
 
 def with_export_time(delivery: DataFrame, exports: DataFrame) -> DataFrame:
@@ -50,13 +51,12 @@ def latest_revision_rows(delivery: DataFrame, exports: DataFrame) -> DataFrame:
 
 def duplicate_lines(delivery: DataFrame) -> DataFrame:
     """(export_id, line_no) pairs loaded more than once, and whether the copies agree."""
-    others = [c for c in delivery.columns if c not in ("export_id", "line_no")]
-    row = F.struct(*others)
+    variants = delivery.groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
-        delivery.groupBy("export_id", "line_no")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+        variants.groupBy("export_id", "line_no")
+        .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("__variants"))
         .where(F.col("copies") > 1)
-        .select("export_id", "line_no", "copies", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"))
+        .select("export_id", "line_no", "copies", (F.col("__variants") == 1).alias("identical"))
     )
 
 
@@ -66,7 +66,7 @@ def revision_deltas(delivery: DataFrame, exports: DataFrame, key: tuple[str, ...
     Copies of a line count once. The window runs per cell, whose versions are
     the handful of exports that reported it.
     """
-    lines = delivery.select("export_id", "line_no", *key, "impressions").dropDuplicates(["export_id", "line_no"])
+    lines = delivery.select("export_id", "line_no", *key, "impressions").distinct()
     timed = with_export_time(lines, exports)
     w = Window.partitionBy(*[F.col(k) for k in key]).orderBy(*[F.col(c).asc() for c in ORDER_FIELDS])
     versions = timed.withColumn("prev_export_id", F.lag("export_id").over(w)).withColumn(

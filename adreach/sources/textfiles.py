@@ -52,7 +52,7 @@ def export_lines_from_files(spark: SparkSession, path: str, exports: DataFrame)
     registration by file name. Files with no registration are left out."""
     lines = read_numbered_lines(spark, path)
     registered = bounded_broadcast(
-        exports.dropDuplicates(["export_id"]).select(
+        exports.distinct().select(
             F.element_at(F.split("file_name", "/"), -1).alias("__name"), "export_id"
         )
     )

@@ -124,7 +124,7 @@ def daily_windows(delivery_stream: DataFrame, exports: DataFrame, table: str, ch
         lines = (
             batch.select("export_id", "line_no", "campaign_id", "impressions", "clicks", parse_day("date").alias("day"))
             .where(F.col("day").isNotNull())
-            .dropDuplicates(["export_id", "line_no"])
+            .distinct()
         )
         per_export = lines.groupBy("export_id").agg(F.max("day").alias("__max_day"))
         ranked = per_export.join(order, per_export["export_id"] == order["__eid"], "left")
@@ -176,7 +176,7 @@ def out_of_market_alerts(delivery_stream: DataFrame, markets: DataFrame, table:
             batch.select("export_id", "line_no", "campaign_id", DEFAULT_COLUMNS.market, "impressions",
                          parse_day("date").alias("day"))
             .where(F.col("day").isNotNull())
-            .dropDuplicates(["export_id", "line_no"])
+            .distinct()
         )
         flagged = flag_out_of_market(lines, markets)
         return flagged.groupBy("campaign_id", "day").agg(
