@@ -33,10 +33,13 @@ def geo_values(markets: DataFrame, level: str = "dma", cols: MarketColumns = DEF
 def positional_geo_values(market_lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Market names of raw, headerless market lines read by position.
 
-    With empty fields dropped, an 8-field line holds the name in its fifth
-    field and a shorter line in its fourth.
+    Fields are split by CSV rules with commas and quotes inside quoted values
+    deleted, and empty fields dropped; an 8-field line then holds the name in
+    its fifth field and a shorter line in its fourth.
     """
-    fields = F.filter(F.split(F.col(line_col), ","), lambda t: t != "")
+    from adreach.functions.text import csv_fields, unquote_stripping
+
+    fields = F.filter(F.transform(csv_fields(F.col(line_col)), unquote_stripping), lambda t: t != "")
     return (
         market_lines.select(
             F.when(F.size(fields) == 8, F.get(fields, 4)).otherwise(F.get(fields, 3)).alias("value")

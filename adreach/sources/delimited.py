@@ -137,3 +137,31 @@ def write_prepared_exports(lines: DataFrame, out_dir: str, sample_size: int = 75
     sample = sample_rows(body.where(F.trim(F.col("line")) != ""), sample_size, seed)
     sample.write.mode("errorifexists").parquet(f"{out_dir}/sample")
     return spark.read.parquet(f"{out_dir}/sample")
+
+
+def read_display_header_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV whose first line holds report display headers, naming the columns
+    by the cleaned header names (``Site (DCM)`` becomes ``site_dcm``).
+
+    A column without a display name keeps Spark's positional name. Two headers
+    that clean to the same name are an error, raised before the data is read.
+    ``types`` maps cleaned names to Spark SQL types (others stay strings).
+    """
+    from adreach.functions.text import clean_header_name_py
+
+    raw = spark.read.options(**CSV_OPTIONS).option("header", "true").csv(path)
+    # The header row as written (Spark renames repeated names, hiding collisions).
+    header = spark.read.options(**CSV_OPTIONS).csv(path).first()
+    display = [header[i] or "" for i in range(len(raw.columns))] if header is not None else raw.columns
+    names = [clean_header_name_py(d) if d.strip() else c for d, c in zip(display, raw.columns)]
+    seen: dict[str, int] = {}
+    for n in names:
+        seen[n] = seen.get(n, 0) + 1
+    clashes = sorted(n for n, k in seen.items() if k > 1)
+    if clashes:
+        raise ValueError(f"header names collide after cleaning: {clashes}")
+    types = types or {}
+    renamed = raw.toDF(*names)
+    return renamed.select(
+        *[(F.col(f"`{n}`").cast(types[n]) if n in types else F.col(f"`{n}`")).alias(n) for n in names]
+    )

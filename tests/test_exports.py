@@ -141,3 +141,39 @@ def test_schema_check_flags_missing_and_collisions(spark):
     assert row["has_collision"] and not row["valid"]
     assert "impressions" in row["missing"] and "site_dcm" not in row["missing"]
     assert row["missing"] == sorted(row["missing"])
+
+
+def test_display_header_csv_gets_clean_names(spark, scratch_dir):
+    from adreach.sources.delimited import read_display_header_csv
+
+    path = os.path.join(scratch_dir, "named.csv")
+    # Made-up export rows under display headers.
+    with open(path, "w") as f:
+        f.write('Date,Site (DCM),"Cost, Net",% Viewable,Impressions\n')
+        f.write('2024-03-01,"News, Inc",12.5,0.5,"1,200"\n')
+    df = read_display_header_csv(spark, path, {"cost__net": "double"})
+    assert df.columns == ["date", "site_dcm", "cost__net", "percent_viewable", "impressions"]
+    row = df.first()
+    assert row["site_dcm"] == "News, Inc" and row["cost__net"] == 12.5
+
+
+def test_display_header_collision_is_an_error(spark, scratch_dir):
+    from adreach.sources.delimited import read_display_header_csv
+
+    path = os.path.join(scratch_dir, "clash.csv")
+    with open(path, "w") as f:
+        f.write("Clicks,clicks\n1,2\n")
+    with pytest.raises(ValueError):
+        read_display_header_csv(spark, path)
+
+
+def test_positional_market_names(spark):
+    from adreach.operators.markets import positional_geo_values
+
+    # Made-up market lines: an 8-field line, and one whose empty field drops out.
+    lines = spark.createDataFrame(
+        [("1,East,MA,Metro,Boston,x,x,Yes",), ('2,East,DC,,"Washington, DC",x,x,Yes',), ("5,West,CO,,Denver,x,x,yes",)],
+        "value string",
+    )
+    got = sorted(r["value"] for r in positional_geo_values(lines).collect())
+    assert got == ["Boston", "Denver", "Washington DC"]
