@@ -179,7 +179,7 @@ def idle_placements_by_month(df: DataFrame, cols: DeliveryColumns = DEFAULT_COLU
     delivered = (
         dated.where(F.col("month").isNotNull() & (F.col("impressions") > 0)).select("month", "placement_id").distinct()
     )
-    candidates = placements.join(bounded_broadcast(active), "campaign_id")
+    candidates = placements.join(active, "campaign_id")
     idle = candidates.join(delivered, ["month", "placement_id"], "left_anti")
     return idle.join(lifetime, "placement_id").select("month", "campaign_id", "placement_id", "lifetime_impressions")
 

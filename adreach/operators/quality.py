@@ -33,12 +33,19 @@ def export_row_counts(delivery: DataFrame, exports: DataFrame, cols: DeliveryCol
     periods = _periods(exports).withColumn("__registered", F.lit(True))
     lines = delivery.select("export_id", "line_no", parse_day(cols.date).alias("day"))
     joined = lines.join(periods, lines["export_id"] == periods["__eid"], "left")
-    late = F.when(F.col("day") < F.col("period_start"), F.col("line_no"))
-    agg = joined.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line_no").alias("lines"),
-        F.count_distinct(late).alias("late_lines"),
-        F.coalesce(F.max("__registered"), F.lit(False)).alias("registered"),
+    late = F.coalesce(F.col("day") < F.col("period_start"), F.lit(False))
+    # Per line first (copies counted), then per export: two hash aggregates
+    # instead of distinct counts, which would duplicate every row.
+    per_line = joined.groupBy("export_id", "line_no").agg(
+        F.count(F.lit(1)).alias("__copies"),
+        F.max(late.cast("int")).alias("__late"),
+        F.max(F.col("__registered").isNotNull().cast("int")).alias("__reg"),
+    )
+    agg = per_line.groupBy("export_id").agg(
+        F.sum("__copies").alias("rows"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("__late").cast("bigint").alias("late_lines"),
+        (F.max("__reg") == 1).alias("registered"),
     )
     return agg.select(
         "export_id", "rows", "lines", (F.col("rows") - F.col("lines")).alias("repeated_rows"), "late_lines", "registered"

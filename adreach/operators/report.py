@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adreach.config import DEFAULT_COLUMNS, DeliveryColumns
 from adreach.functions.dates import month_of
 from adreach.functions.metrics import conditional_sum, metric_columns, safe_ratio, split_metrics, total_sum
-from adreach.operators.joins import bounded_broadcast, require_columns
+from adreach.operators.joins import require_columns
 from adreach.operators.markets import flag_out_of_market
 
 REPORT_KEYS = ("month", "campaign", "publisher", "buy_model")
@@ -97,7 +97,9 @@ def snapshot_lifetime(delivery: DataFrame, markets: DataFrame, cols: DeliveryCol
         .where(F.col("month").isNotNull())
         .distinct()
     )
-    active = bounded_broadcast(active)
+    # The active (month, campaign) side is an aggregate of the facts: adaptive
+    # execution measures it after its shuffle and broadcasts it when small, so
+    # no extra pass over the facts is spent on sizing it.
     joined = lifetime.join(active, active["active_campaign"].eqNullSafe(lifetime["campaign"]), "inner")
     return joined.select(*REPORT_KEYS, *metric_columns(cols.metrics))
 
