@@ -190,3 +190,27 @@ def test_publisher_components_on_shared_data(spark, data_root):
     got = {r["site_id"]: r["publisher_key"] for r in identity.publisher_components(
         spark.read.parquet(path)).collect()}
     assert got == want
+
+
+def test_merge_matches_a_pandas_upsert(spark, data_root, scratch_dir):
+    from adreach.plans.exports import read_ingested
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    merged = quality.merge_new_exports(spark, data_dir, os.path.join(scratch_dir, "merge"))
+    cols = tables.column_names(tables.PARSED_SCHEMA)
+    ingest_path = [
+        r["path"] for r in spark.read.json(os.path.join(scratch_dir, "merge", "ingest", "_commits")).collect()
+    ][0]
+    source = read_ingested(spark, ingest_path).toPandas()
+    target = tables.delivery(spark, data_dir).select(*cols).toPandas()
+    regs = tables.exports(spark, data_dir).select("export_id", "exported_at").distinct().toPandas()
+    import pandas as pd
+
+    both = pd.concat([target, source], ignore_index=True).merge(regs, on="export_id", how="left")
+    key = ["date", "campaign_id", "site_id", "placement_id", "designated_market_area_dma"]
+    both = both.sort_values(["exported_at", "export_id", "line_no"], na_position="first", kind="mergesort")
+    latest = both.groupby(key, dropna=False, sort=False).tail(1)[cols]
+    want = sorted((tuple(None if pd.isna(v) else v for v in row) for row in latest.itertuples(index=False)), key=repr)
+    got = sorted((tuple(r) for r in merged.collect()), key=repr)
+    assert len(got) == len(want)
+    assert got == want
