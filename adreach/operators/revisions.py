@@ -2,9 +2,9 @@
 
 A delivery cell (day, campaign, publisher, placement, market) can be reported
 by several exports; the export registered with the latest ``exported_at``
-holds its current numbers. Picking the latest version is a ``max`` over a
-struct ordered (export time, export id, line number, row), which Spark
-aggregates partially on every task; no window has to hold a whole key group.
+holds its current numbers. Picking the latest version is
+``max_by(row, (export time, export id, line number))``, which Spark aggregates
+partially on every task; no window has to hold a whole key group.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ def latest_versions(rows: DataFrame, key: tuple[str, ...] = CELL_KEY) -> DataFra
     """One row per ``key`` (nulls equal): the version latest by export time, export
     id, then line number. Input rows carry ``__exported_at``; output rows keep
     the input's other columns unchanged."""
-    value_cols = [c for c in rows.columns if c not in key and c not in ORDER_FIELDS]
-    packed = F.struct(*[F.col(c) for c in ORDER_FIELDS], *[F.col(c) for c in value_cols])
-    best = rows.groupBy(*key).agg(F.max(packed).alias("__best"))
+    value_cols = [c for c in rows.columns if c not in key and c != "__exported_at"]
+    order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
+    best = rows.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), order).alias("__best"))
     out_cols = [c for c in rows.columns if c != "__exported_at"]
     return best.select(
         *[F.col(c) if c in key else F.col(f"__best.{c}").alias(c) for c in out_cols]

@@ -37,7 +37,7 @@ INGEST_SCHEMA = tables.PARSED_SCHEMA + ", reason string, line string, outcome st
 def _latest_per_key(stored: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the latest batch per key (update-mode output), batch column dropped."""
     values = [c for c in stored.columns if c not in keys and c != "batch"]
-    best = stored.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("__r"))
+    best = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__r"))
     return best.select(*keys, *[F.col(f"__r.{c}").alias(c) for c in values])
 
 
@@ -207,18 +207,19 @@ def latest_revision_upsert(delivery_stream: DataFrame, exports: DataFrame, table
     changed."""
     order = bounded_broadcast(_export_order(exports))
     timed = delivery_stream.join(order, delivery_stream["export_id"] == order["__eid"], "left").drop("__eid")
-    values = [c for c in delivery_stream.columns if c not in CELL_KEY and c not in ORDER_FIELDS]
-    latest = timed.groupBy(*CELL_KEY).agg(F.max(F.struct(*ORDER_FIELDS, *values)).alias("__best"))
-    flat = latest.select(*CELL_KEY, *[F.col(f"__best.{c}").alias(c) for c in ORDER_FIELDS + tuple(values)])
+    values = [c for c in timed.columns if c not in CELL_KEY]
+    latest = timed.groupBy(*CELL_KEY).agg(
+        F.max_by(F.struct(*values), F.struct(*ORDER_FIELDS)).alias("__best")
+    )
+    flat = latest.select(*CELL_KEY, *[F.col(f"__best.{c}").alias(c) for c in values])
     return start_batches(flat, lambda b, _: b, table, checkpoint, output_mode="update", trigger=trigger)
 
 
 def read_latest_revisions(spark: SparkSession, table: str) -> DataFrame:
     schema = tables.DELIVERY_SCHEMA + ", __exported_at timestamp"
     stored = read_batches(spark, table, schema)
+    cols = tables.column_names(tables.DELIVERY_SCHEMA)
     best = stored.groupBy(*CELL_KEY).agg(
-        F.max(F.struct(*ORDER_FIELDS, *[c for c in tables.column_names(tables.DELIVERY_SCHEMA)
-                                         if c not in CELL_KEY and c not in ORDER_FIELDS])).alias("__r")
+        F.max_by(F.struct(*[c for c in cols if c not in CELL_KEY]), F.struct(*ORDER_FIELDS)).alias("__r")
     )
-    cols = tables.column_names(tables.DELIVERY_SCHEMA)
     return best.select(*[F.col(c) if c in CELL_KEY else F.col(f"__r.{c}").alias(c) for c in cols])
