@@ -166,7 +166,7 @@ def dma_delivery_totals(delivery: DataFrame, markets: DataFrame, cols: DeliveryC
     slim = delivery.select(cols.market, "impressions", "clicks", *CONVERSION_COLUMNS)
     flagged = flag_out_of_market(slim, markets, cols)
     return flagged.groupBy(F.col(cols.market).alias("dma")).agg(
-        (~F.first("out_of_market")).alias("serviced"),
+        (~F.max("out_of_market")).alias("serviced"),
         F.count(F.lit(1)).alias("rows"),
         total_sum(("impressions",)).alias("impressions"),
         total_sum(("clicks",)).alias("clicks"),
