@@ -199,23 +199,45 @@ def _not_a_number(text: Column) -> Column:
     return text.isNotNull() & (~integer_text(text) | text.try_cast("bigint").isNull())
 
 
+_SEPARATOR = "\u0001"
+_NUMERIC_COUNT = sum(1 for t, _ in FIELD_SOURCES if t in NUMERIC_FIELDS)
+# Every number field empty, or a minus and 1 to 18 digits (always inside bigint).
+_PLAIN_NUMBERS = f"^((-?[0-9]{{1,18}})?{_SEPARATOR}){{{_NUMERIC_COUNT - 1}}}(-?[0-9]{{1,18}})?$"
+
+
+def _numbers_look_plain(value_of) -> Column:
+    """One regular expression over the line's number fields joined together.
+
+    It clears nearly every line at once; only lines it does not clear go
+    through the exact per-field check, which can also accept 19-digit values.
+    """
+    parts = [
+        F.coalesce(value_of(F.get(F.col("__fields"), F.col(f"__pos_{t}") - 1)), F.lit(""))
+        for t, _ in FIELD_SOURCES
+        if t in NUMERIC_FIELDS
+    ]
+    return F.concat_ws(_SEPARATOR, *parts).rlike(_PLAIN_NUMBERS)
+
+
 def _bad_number_standard() -> Column:
     """Some count or id field of the line is not a number once commas are removed.
 
-    Computed from the field array in one expression, so a filter on it stays
-    small when Catalyst pushes it below the value projections.
+    Computed from the field array alone, so a filter on it stays small when
+    Catalyst pushes it below the value projections.
     """
-    return F.exists(
+    exact = F.exists(
         F.col("__numeric_pos"),
         lambda p: _not_a_number(F.translate(empty_to_null(unquote(F.get(F.col("__fields"), p - 1))), ",", "")),
     )
+    return ~_numbers_look_plain(lambda raw: F.translate(unquote(raw), ",", "")) & exact
 
 
 def _bad_number_stripping() -> Column:
-    return F.exists(
+    exact = F.exists(
         F.col("__numeric_pos"),
         lambda p: _not_a_number(empty_to_null(unquote_stripping(F.get(F.col("__fields"), p - 1)))),
     )
+    return ~_numbers_look_plain(unquote_stripping) & exact
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

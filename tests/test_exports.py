@@ -177,3 +177,32 @@ def test_positional_market_names(spark):
     )
     got = sorted(r["value"] for r in positional_geo_values(lines).collect())
     assert got == ["Boston", "Denver", "Washington DC"]
+
+
+def test_number_fields_at_the_edges(spark):
+    # Made-up export: header on line 10, data lines 11-16, footer on line 17.
+    header = ("Date,Campaign,Campaign ID,Site (DCM),Site ID (DCM),Placement,Placement ID,Placement Cost Structure,"
+              "Designated Market Area (DMA),Impressions,Clicks," + ",".join(exports.CONVERSION_HEADERS))
+    tail = ",0,0,0,0,0,0"
+    data = [
+        '2024-01-01,C,1,S,2,P,3,CPM,Boston,"1,234",5' + tail,
+        "2024-01-01,C,1,S,2,P,3,CPM,Boston,1234567890123456789,5" + tail,
+        "2024-01-01,C,1,S,2,P,3,CPM,Boston,99999999999999999999,5" + tail,
+        "2024-01-01,C,1,S,2,P,3,CPM,Boston,-,5" + tail,
+        "2024-01-01,C,1,S,2,P,3,CPM,Boston,,-7" + tail,
+        "2024-01-01,C,1,S,2,P,3,CPM,Boston, 12,5" + tail,
+    ]
+    rows = [(9, i, f"preamble {i}") for i in range(1, 10)] + [(9, 10, header)]
+    rows += [(9, 11 + i, line) for i, line in enumerate(data)] + [(9, 17, "Grand Total:")]
+    lines = spark.createDataFrame(rows, "export_id bigint, line_no int, line string")
+    got = {r["line_no"]: (r["impressions"], r["clicks"], r["reason"]) for r in exports.classify_lines(lines).collect()}
+    assert got == {
+        11: (1234, 5, None),
+        12: (1234567890123456789, 5, None),
+        13: (None, 5, "bad_number"),
+        14: (None, 5, "bad_number"),
+        15: (None, -7, None),
+        16: (None, 5, "bad_number"),
+    }
+    stripped = {r["line_no"]: r["is_corrupt"] for r in exports.parse_lines_stripping(lines).collect()}
+    assert stripped == {11: False, 12: False, 13: True, 14: True, 15: False, 16: True}
