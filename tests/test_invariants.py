@@ -164,8 +164,9 @@ def test_publisher_components_match_union_find(spark):
     assert got[2][1] == ["ACME INC ", "Beta  Media"]
 
 
-def test_publisher_components_on_shared_data(spark, data_root):
-    path = os.path.join(data_root, "sf0.01", "delivery_report.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publisher_components_on_shared_data(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "delivery_report.parquet")
     edges = duckdb.sql(
         f"SELECT DISTINCT site_id, trim(regexp_replace(lower(translate(site_dcm, ',\"', '')), ' +', ' ', 'g')) AS n "
         f"FROM '{path}'"
