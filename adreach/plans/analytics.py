@@ -143,52 +143,65 @@ WHERE d.day IS NOT NULL AND d.impressions >= 100000 AND d.impressions > 20 * m.m
 
 
 def daily_campaign_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows, impressions, clicks and conversions per campaign."""
     return ops.daily_campaign_delivery(tables.delivery(spark, data_dir))
 
 
 def campaign_ctr_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate of each campaign on each publisher."""
     return ops.campaign_ctr_by_publisher(tables.delivery(spark, data_dir))
 
 
 def conversion_rates_by_buy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly click-through and view-through conversion rates per buy model."""
     return ops.conversion_rates_by_buy_model(tables.delivery(spark, data_dir))
 
 
 def top_campaigns_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten campaigns with the most impressions in each month."""
     return ops.top_campaigns_by_month(tables.delivery(spark, data_dir), top)
 
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's monthly impressions beside the previous calendar month's."""
     return ops.month_over_month_change(tables.delivery(spark, data_dir))
 
 
 def cumulative_campaign_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of each campaign's impressions by day."""
     return ops.cumulative_campaign_delivery(tables.delivery(spark, data_dir))
 
 
 def publisher_rank_in_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank and share of each publisher inside each campaign by impressions."""
     return ops.publisher_rank_in_campaign(tables.delivery(spark, data_dir))
 
 
 def buy_model_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each campaign's impressions and spend by buy model."""
     return ops.buy_model_mix(tables.delivery(spark, data_dir))
 
 
 def buy_model_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions per month and campaign, one column per buy model plus the rest."""
     return ops.buy_model_pivot(tables.delivery(spark, data_dir))
 
 
 def region_delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly impressions, clicks and rows per market region (unlisted markets under null)."""
     return ops.region_delivery_rollup(tables.delivery(spark, data_dir), tables.markets(spark, data_dir))
 
 
 def idle_placements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements of campaigns active in a month that delivered nothing that month."""
     return ops.idle_placements_by_month(tables.delivery(spark, data_dir))
 
 
 def placement_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days without delivery inside each placement's flight."""
     return ops.placement_delivery_gaps(tables.delivery(spark, data_dir))
 
 
 def delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placement days whose impressions jump far above the placement's median day."""
     return ops.delivery_anomalies(tables.delivery(spark, data_dir))

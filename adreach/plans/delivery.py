@@ -81,71 +81,88 @@ WHERE site_dcm = 'Naltas Radio' AND starts_with(date, '2024-03')
 
 
 def distinct_column_values(spark: SparkSession, data_dir: str, column: str = "site_dcm") -> DataFrame:
+    """Distinct values of one delivery column, as text (an unknown column fails before reading)."""
     return ops.distinct_values(tables.delivery(spark, data_dir), column)
 
 
 def market_geo_values(spark: SparkSession, data_dir: str, level: str = "dma") -> DataFrame:
+    """Distinct values of one geography level (region, state, sub_area, dma) over all listings."""
     return markets.geo_values(tables.markets(spark, data_dir), level)
 
 
 def active_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct month prefixes of the delivery dates."""
     return ops.active_months(tables.delivery(spark, data_dir))
 
 
 def campaigns_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns active in each month, ordered by month and campaign."""
     return ops.campaigns_by_month(tables.delivery(spark, data_dir))
 
 
 def column_total(spark: SparkSession, data_dir: str, column: str = "impressions") -> DataFrame:
+    """64-bit total of one count column over all delivery rows."""
     return ops.column_total(tables.delivery(spark, data_dir), column)
 
 
 def serviced_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets with at least one listing flagged exactly 'Yes'."""
     return markets.serviced_markets(tables.markets(spark, data_dir))
 
 
 def unmatched_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market names in delivery rows that no listing matches, with their rows, impressions and dates."""
     return ops.unmatched_markets(tables.delivery(spark, data_dir), tables.markets(spark, data_dir))
 
 
 def market_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets listed more than once or with a flag other than exactly Yes or No."""
     return markets.market_flag_conflicts(tables.markets(spark, data_dir))
 
 
 def placement_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last delivery day, active days and impressions of each placement."""
     return ops.placement_flight_dates(tables.delivery(spark, data_dir))
 
 
 def filter_by_column(spark: SparkSession, data_dir: str, column: str = "campaign",
                      value: str = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Delivery rows whose named column equals a value exactly."""
     return filters.filter_equals(tables.delivery(spark, data_dir), column, value)
 
 
 def publisher_rows(spark: SparkSession, data_dir: str, publisher: str = DEFAULT_PUBLISHER,
                    column: str = "site_dcm") -> DataFrame:
+    """One publisher's delivery rows (exact spelling)."""
     return filters.filter_publisher(tables.delivery(spark, data_dir), publisher, column)
 
 
 def buy_model_rows(spark: SparkSession, data_dir: str, model: str = DEFAULT_BUY_MODEL) -> DataFrame:
+    """Delivery rows of one buy model (exact text)."""
     return filters.filter_buy_model(tables.delivery(spark, data_dir), model)
 
 
 def month_rows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Delivery rows of one YYYY-MM month (pushed into the Parquet scan)."""
     return filters.filter_month(tables.delivery(spark, data_dir), month)
 
 
 def in_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery rows in a serviced market."""
     return markets.in_market_rows(tables.delivery(spark, data_dir), tables.markets(spark, data_dir))
 
 
 def out_of_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery rows outside the serviced markets, null and unlisted markets included."""
     return markets.out_of_market_rows(tables.delivery(spark, data_dir), tables.markets(spark, data_dir))
 
 
 def row_at(spark: SparkSession, data_dir: str, n: int = DEFAULT_ROW) -> DataFrame:
+    """The n-th delivery row in (export, line) order."""
     return filters.row_at(tables.delivery(spark, data_dir), n)
 
 
 def publisher_month_clicks(spark: SparkSession, data_dir: str, publisher: str = DEFAULT_PUBLISHER,
                            month: str = DEFAULT_MONTH) -> DataFrame:
+    """Total clicks of one publisher in one month."""
     return ops.publisher_month_clicks(tables.delivery(spark, data_dir), publisher, month)

@@ -73,22 +73,27 @@ ORDER BY md5('42:' || e.export_id || ':' || e.line_no) LIMIT 750
 
 
 def strip_export_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export lines without each file's ten leading lines and footer."""
     return exports.strip_envelope(tables.export_lines(spark, data_dir))
 
 
 def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned column name of every display header of every export."""
     return exports.clean_header_names(tables.export_lines(spark, data_dir))
 
 
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: header size, publisher naming, missing required names, collisions."""
     return exports.export_schema_check(tables.export_lines(spark, data_dir))
 
 
 def parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines parsed with comma stripping, with a corrupt-line flag."""
     return exports.parse_lines_stripping(tables.export_lines(spark, data_dir))
 
 
 def corrupt_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines that cannot be parsed, with the reason."""
     return exports.corrupt_lines(tables.export_lines(spark, data_dir))
 
 

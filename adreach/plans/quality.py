@@ -111,26 +111,32 @@ FROM delivery_report GROUP BY 1
 
 
 def duplicate_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines loaded more than once, with whether the copies agree."""
     return revisions.duplicate_lines(tables.delivery(spark, data_dir))
 
 
 def latest_revision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current delivery table: each cell from the latest export that reported it."""
     return revisions.latest_revision_rows(tables.delivery(spark, data_dir), tables.exports(spark, data_dir))
 
 
 def revision_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each re-reported cell's impressions changed against its previous version."""
     return revisions.revision_deltas(tables.delivery(spark, data_dir), tables.exports(spark, data_dir))
 
 
 def late_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose day falls before their export's period."""
     return quality.late_delivery_rows(tables.delivery(spark, data_dir), tables.exports(spark, data_dir))
 
 
 def export_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: rows, lines, repeated rows, late lines and registration."""
     return quality.export_row_counts(tables.delivery(spark, data_dir), tables.exports(spark, data_dir))
 
 
 def export_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of one account's exports whose periods overlap, with the shared days."""
     return quality.export_period_overlaps(tables.exports(spark, data_dir))
 
 
@@ -146,22 +152,27 @@ def validate_delivery_rows(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def approx_distinct_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: rows and an approximate count of distinct markets."""
     return approx.approx_distinct_markets(tables.delivery(spark, data_dir))
 
 
 def approx_ctr_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: approximate median, p90 and p99 of row-level CTR."""
     return approx.approx_ctr_percentiles(tables.delivery(spark, data_dir))
 
 
 def approx_top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: publishers holding at least 1% of the month's impressions."""
     return approx.approx_top_publishers(tables.delivery(spark, data_dir))
 
 
 def publisher_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group site ids and name spellings that refer to the same publisher."""
     return identity.publisher_components(tables.delivery(spark, data_dir))
 
 
 def sample_delivery_rows(spark: SparkSession, data_dir: str, n: int = 750, seed: int = 42) -> DataFrame:
+    """A fixed-size, repeatable sample of delivery rows."""
     return sampling.sample_rows(tables.delivery(spark, data_dir), n, seed)
 
 

@@ -152,32 +152,40 @@ def lifetime_snapshot_report(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def market_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve total and out-of-market metrics over the whole delivery table, as one row."""
     return report.market_split_totals(*_inputs(spark, data_dir))
 
 
 def market_split_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-market over out-of-market sums of the four order conversion measures (null for a zero divisor)."""
     return report.market_split_ratios(*_inputs(spark, data_dir))
 
 
 def campaign_market_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: all-time impressions and clicks, their out-of-market part and share."""
     return report.campaign_market_split(*_inputs(spark, data_dir))
 
 
 def publisher_out_of_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and publisher: the share of impressions delivered outside the serviced markets."""
     return report.publisher_out_of_market_share(*_inputs(spark, data_dir))
 
 
 def report_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly impressions and clicks per campaign and publisher with rollup subtotals and a grand total."""
     return report.report_with_subtotals(*_inputs(spark, data_dir))
 
 
 def dma_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery per market name with whether the advertiser services that market."""
     return report.dma_delivery_totals(*_inputs(spark, data_dir))
 
 
 def serviced_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and campaign: how many serviced and other markets received impressions."""
     return report.serviced_market_reach(*_inputs(spark, data_dir))
 
 
 def top_out_of_market_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: the five publishers with the most out-of-market impressions."""
     return report.top_out_of_market_publishers(*_inputs(spark, data_dir))
