@@ -92,22 +92,56 @@ def append_batch(df: DataFrame, table: str, batch: int, partition_by: list[str]
     return True
 
 
-def committed_batch_paths(spark: SparkSession, table: str) -> list[str]:
-    """Folders of committed batches, the first commit of each batch id."""
-    rows = (
-        commits(spark, table)
-        .where(F.col("batch").isNotNull())
-        .groupBy("batch")
-        .agg(F.min_by("path", "committed_at").alias("path"))
-        .collect()
-    )
+def committed_batch_paths(spark: SparkSession, table: str, after: int | None = None) -> list[str]:
+    """Folders of committed batches (after batch ``after``), the first commit of each id."""
+    stored = commits(spark, table).where(F.col("batch").isNotNull())
+    if after is not None:
+        stored = stored.where(F.col("batch") > after)
+    rows = stored.groupBy("batch").agg(F.min_by("path", "committed_at").alias("path")).collect()
     return [r["path"] for r in sorted(rows, key=lambda r: r["batch"])]
 
 
+SNAPSHOT_SCHEMA = "upto long, path string, committed_at long"
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest committed snapshot, if any."""
+    try:
+        snaps = spark.read.schema(SNAPSHOT_SCHEMA).json(f"{table}/_snapshots")
+    except AnalysisException:
+        return None
+    row = snaps.orderBy(F.col("upto").desc(), F.col("committed_at").desc()).first()
+    return None if row is None else (int(row["upto"]), row["path"])
+
+
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows of the committed batches, with their ``batch`` id."""
+    """The stored rows with their ``batch`` id: the newest snapshot (its rows carry
+    the last batch it covers) and every committed batch after it."""
     full = schema + ", batch long"
-    paths = committed_batch_paths(spark, table)
+    snapshot = latest_snapshot(spark, table)
+    paths = [snapshot[1]] if snapshot else []
+    paths += committed_batch_paths(spark, table, after=snapshot[0] if snapshot else None)
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
+
+
+def compact(spark: SparkSession, table: str, schema: str, consolidate) -> int | None:
+    """Fold every stored batch into one snapshot folder and commit it.
+
+    ``consolidate`` maps the stored rows (with ``batch``) to the job's result
+    rows (without it); readers then read the snapshot plus later batches only,
+    so the number of folders a reader opens stops growing. Batches committed
+    while this runs are left for the next snapshot. Returns the last batch
+    covered (None when nothing is stored).
+    """
+    done = committed_batches(spark, table)
+    if not done:
+        return None
+    upto = max(done)
+    stored = read_batches(spark, table, schema).where(F.col("batch") <= upto)
+    path = f"{table}/snapshot-{upto}-{uuid.uuid4().hex}"
+    consolidate(stored).withColumn("batch", F.lit(upto).cast("long")).write.mode("errorifexists").parquet(path)
+    record = spark.createDataFrame([(upto, path, time.time_ns())], SNAPSHOT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{table}/_snapshots")
+    return upto

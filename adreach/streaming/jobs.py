@@ -26,7 +26,7 @@ from adreach.operators.report import REPORT_KEYS, REPORT_SCHEMA
 from adreach.operators.revisions import ORDER_FIELDS, registrations
 from adreach.sources import exports as raw
 from adreach.sources import tables
-from adreach.sources.versioned import read_batches
+from adreach.sources.versioned import compact, read_batches
 from adreach.streaming.runner import start_batches
 
 DAILY_SCHEMA = "campaign_id bigint, day date, impressions bigint, clicks bigint"
@@ -223,3 +223,41 @@ def read_latest_revisions(spark: SparkSession, table: str) -> DataFrame:
         F.max_by(F.struct(*[c for c in cols if c not in CELL_KEY]), F.struct(*ORDER_FIELDS)).alias("__r")
     )
     return best.select(*[F.col(c) if c in CELL_KEY else F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+# -- compaction of stored results --------------------------------------------
+
+def _monthly_consolidated(stored: DataFrame) -> DataFrame:
+    return _latest_per_key(stored, list(REPORT_KEYS))
+
+
+def _daily_consolidated(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("campaign_id", "day").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    )
+
+
+def _alert_parts_consolidated(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("campaign_id", "day").agg(
+        F.sum("total_imps").alias("total_imps"), F.sum("out_imps").alias("out_imps")
+    )
+
+
+def _latest_consolidated(stored: DataFrame) -> DataFrame:
+    values = [c for c in stored.columns if c not in CELL_KEY and c != "batch"]
+    best = stored.groupBy(*CELL_KEY).agg(F.max_by(F.struct(*values), F.struct(*ORDER_FIELDS)).alias("__r"))
+    return best.select(*CELL_KEY, *[F.col(f"__r.{c}").alias(c) for c in values])
+
+
+def compact_results(spark: SparkSession, table: str, job: str) -> int | None:
+    """Fold a streaming job's stored batches into one snapshot (see
+    :func:`adreach.sources.versioned.compact`); safe while the stream runs."""
+    schemas = {
+        "monthly_report": (REPORT_SCHEMA, _monthly_consolidated),
+        "export_ingest": (INGEST_SCHEMA, lambda stored: stored.drop("batch")),
+        "daily_windows": (DAILY_SCHEMA, _daily_consolidated),
+        "out_of_market_alerts": (ALERT_PARTS_SCHEMA, _alert_parts_consolidated),
+        "latest_revision_upsert": (tables.DELIVERY_SCHEMA + ", __exported_at timestamp", _latest_consolidated),
+    }
+    schema, consolidate = schemas[job]
+    return compact(spark, table, schema, consolidate)

@@ -25,3 +25,20 @@ def test_uncommitted_folder_is_invisible(spark, scratch_dir):
     second = versioned.write_version(rows.union(rows), os.path.join(scratch_dir, "v"))
     assert versioned.current_version(spark, os.path.join(scratch_dir, "v")) == second != first
     assert versioned.read_current(spark, os.path.join(scratch_dir, "v"), "x long").count() == 2
+
+
+def test_snapshot_then_later_batches(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    table = os.path.join(scratch_dir, "sums")
+    for batch, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("b", 4), ("c", 5)]]):
+        versioned.append_batch(spark.createDataFrame(rows, "k string, v long"), table, batch)
+
+    def total(stored):
+        return stored.groupBy("k").agg(F.sum("v").alias("v"))
+
+    assert versioned.compact(spark, table, "k string, v long", total) == 2
+    versioned.append_batch(spark.createDataFrame([("a", 10)], "k string, v long"), table, 3)
+    stored = versioned.read_batches(spark, table, "k string, v long")
+    assert sorted(tuple(r) for r in total(stored).collect()) == [("a", 14), ("b", 6), ("c", 5)]
+    assert stored.count() == 4  # three snapshot rows and one later batch
