@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adreach.config import DEFAULT_COLUMNS, DEFAULT_MARKETS, DeliveryColumns, MarketColumns
-from adreach.operators.joins import bounded_broadcast, require_columns
+from adreach.functions.text import csv_fields, unquote_stripping
+from adreach.operators.joins import bounded_broadcast, drop_listed, keep_listed, require_columns
 
 
 def serviced_markets(markets: DataFrame, cols: MarketColumns = DEFAULT_MARKETS) -> DataFrame:
@@ -37,8 +38,6 @@ def positional_geo_values(market_lines: DataFrame, line_col: str = "value") -> D
     deleted, and empty fields dropped; an 8-field line then holds the name in
     its fifth field and a shorter line in its fourth.
     """
-    from adreach.functions.text import csv_fields, unquote_stripping
-
     fields = F.filter(F.transform(csv_fields(F.col(line_col)), unquote_stripping), lambda t: t != "")
     return (
         market_lines.select(
@@ -71,14 +70,12 @@ def flag_out_of_market(
 
 
 def in_market_rows(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
-    from adreach.operators.joins import keep_listed
-
+    """Delivery rows whose market is exactly a serviced market (a semi join)."""
     return keep_listed(delivery, cols.market, serviced_markets(markets))
 
 
 def out_of_market_rows(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
-    from adreach.operators.joins import drop_listed
-
+    """Every other delivery row, null and unlisted markets included (an anti join)."""
     return drop_listed(delivery, cols.market, serviced_markets(markets))
 
 

@@ -9,10 +9,10 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adreach.config import DEFAULT_COLUMNS, DeliveryColumns
+from adreach.config import CONVERSION_COLUMNS, DEFAULT_COLUMNS, DeliveryColumns
 from adreach.functions.dates import month_of
 from adreach.functions.metrics import conditional_sum, metric_columns, safe_ratio, split_metrics, total_sum
 from adreach.operators.joins import require_columns
@@ -161,8 +161,6 @@ def report_with_subtotals(delivery: DataFrame, markets: DataFrame, cols: Deliver
 
 def dma_delivery_totals(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Delivery per market name with whether the market is serviced."""
-    from adreach.config import CONVERSION_COLUMNS
-
     slim = delivery.select(cols.market, "impressions", "clicks", *CONVERSION_COLUMNS)
     flagged = flag_out_of_market(slim, markets, cols)
     return flagged.groupBy(F.col(cols.market).alias("dma")).agg(
@@ -192,8 +190,6 @@ def top_out_of_market_publishers(
     delivery: DataFrame, markets: DataFrame, top: int = 5, cols: DeliveryColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """Per month, the ``top`` publishers (site_id) by out-of-market impressions."""
-    from pyspark.sql import Window
-
     slim = delivery.select(month_of(cols.date).alias("month"), "site_id", cols.market, "impressions").where(
         F.col("month").isNotNull()
     )
