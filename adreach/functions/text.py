@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field per match: a quoted field (doubled quotes inside) or a run of
-# non-comma characters, each preceded by the start of the line or a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match, matched on the line with a comma put in front, so
+# every field is "comma, then value" and no match is ever empty: the value is a
+# quoted field (doubled quotes inside) closed right before a comma or the end,
+# or else a run of non-comma characters.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -17,7 +19,7 @@ def strip_carriage_return(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Split a CSV line into its raw fields (quotes still on), as array<string>."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def is_quoted(field: Column) -> Column:

@@ -23,7 +23,7 @@ _CLEAN = """trim(replace(replace(replace(replace(replace(replace(replace(replace
 
 _HEADER_FIELDS = """
 WITH h AS (
-  SELECT export_id, regexp_extract_all(regexp_replace(line, '\\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  SELECT export_id, regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
   FROM export_lines WHERE line_no = 10),
 f AS (
   SELECT export_id, CAST(generate_subscripts(raw, 1) AS INTEGER) AS position, unnest(raw) AS r FROM h),
