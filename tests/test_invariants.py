@@ -215,3 +215,17 @@ def test_merge_matches_a_pandas_upsert(spark, data_root, scratch_dir):
     got = sorted((tuple(r) for r in merged.collect()), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_validation_splits_lines_into_clean_and_quarantine(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    out = os.path.join(scratch_dir, "checked")
+    failed = quality.validate_delivery_rows(spark, data_dir, out)
+    stored = spark.read.parquet(os.path.join(out, "lines"))
+    clean = stored.where(F.col("status") == "clean")
+    lines = tables.delivery(spark, data_dir).select("export_id", "line_no").distinct()
+    assert clean.count() + failed.count() == lines.count()
+    assert clean.where(F.size("reasons") > 0).count() == 0
+    assert failed.where(F.size("reasons") == 0).count() == 0
+    keys = clean.select("export_id", "line_no").unionByName(failed.select("export_id", "line_no"))
+    assert keys.distinct().count() == lines.count()
