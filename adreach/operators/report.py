@@ -178,11 +178,17 @@ def serviced_market_reach(delivery: DataFrame, markets: DataFrame, cols: Deliver
         month_of(cols.date).alias("month"), F.col(cols.campaign).alias("campaign"), cols.market, "impressions"
     )
     flagged = flag_out_of_market(slim, markets, cols)
-    delivered = F.col("impressions") > 0
-    market = F.col(cols.market)
-    return flagged.groupBy("month", "campaign").agg(
-        F.count_distinct(F.when(delivered & ~F.col("out_of_market"), market)).alias("serviced_markets"),
-        F.count_distinct(F.when(delivered & F.col("out_of_market"), market)).alias("other_markets"),
+    # One row per (month, campaign, market) first, then per (month, campaign):
+    # two hash aggregates instead of two distinct counts, which would duplicate
+    # every delivery row.
+    per_market = flagged.groupBy("month", "campaign", cols.market).agg(
+        F.max((F.col("impressions") > 0).cast("int")).alias("__delivered"),
+        F.max(F.col("out_of_market").cast("int")).alias("__out"),
+    )
+    reached = F.col(cols.market).isNotNull() & (F.col("__delivered") == 1)
+    return per_market.groupBy("month", "campaign").agg(
+        F.count(F.when(reached & (F.col("__out") == 0), F.lit(1))).alias("serviced_markets"),
+        F.count(F.when(reached & (F.col("__out") == 1), F.lit(1))).alias("other_markets"),
     )
 
 
