@@ -15,8 +15,11 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.llm import decontamination, merge_tree, quality, shards, token_files
-from adreach.llm.texts import with_text_columns
+from adreach.llm import (
+    chat, decontamination, languages, merge_tree, near_duplicates, page_text, quality, shards, token_files, toxicity,
+)
+from adreach.llm.texts import bounded_sample, with_text_columns
+from adreach.operators.joins import bounded_broadcast
 from adreach.session import cut_lineage, fresh_dir
 from adreach.sources.tables import read_table
 
@@ -86,3 +89,43 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
         F.sha2(text, 256).alias("same_text"))
     return shards.balanced_shards(docs, "same_text", n_shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near-duplicates and its number of links to different texts."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out of learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = languages.fit_languages(docs.where(~held_out))
+    found = languages.with_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the documents is held out of learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    chosen = bounded_sample(labels.where(~held_out & F.col("toxic").isin(0, 1)), toxicity.TRAINING_DOCS, "doc_id")
+    model = toxicity.fit_toxicity(docs.join(bounded_broadcast(chosen), "doc_id"))
+    found = toxicity.with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def formatted_conversations(turns: DataFrame, out_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
+    """Store all conversations as token ids with their loss masks and read them back as digests."""
+    spark, path = turns.sparkSession, tokenizer_file or tokenizer_path("byte_bpe_50k.json")
+    out = out_dir or fresh_dir(spark, "conversations")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    chat.with_turn_tokens(turns, path).drop("role", "text").write.parquet(out)
+    return chat.conversation_digests(spark.read.parquet(out), path)

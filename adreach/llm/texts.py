@@ -34,7 +34,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def with_text_columns(docs: DataFrame, text: str, make: Callable[[], Callable[[pa.Array], list]],
-                      columns: str) -> DataFrame:
+                      columns: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with columns computed from its whole texts.
 
     ``make`` is called once per task and returns the function that maps an Arrow
@@ -52,7 +52,7 @@ def with_text_columns(docs: DataFrame, text: str, make: Callable[[], Callable[[p
         work = make()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).fill_null("")
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, slice_bytes):
                 part = batch.slice(start, stop - start)
                 new = work(texts.slice(start, stop - start))
                 arrays = [*part.columns[:-1], *(pa.array(x) if not isinstance(x, pa.Array) else x for x in new)]
@@ -119,3 +119,13 @@ def spread(values: list[bytes], split: SplitTexts, dtype: str) -> tuple[np.ndarr
     taken = lists.take(pa.array(split.codes))
     offsets = taken.offsets.to_numpy().astype(np.int64)
     return taken.flatten().to_numpy(), (offsets - offsets[0])[split.starts]
+
+
+def bounded_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all, if it has no more), chosen by a hash of ``key``.
+
+    The same rows are chosen in every run; no task ever holds more than its share.
+    """
+    held = df.count()
+    share = min(1.0, rows / max(held, 1))
+    return df if share == 1.0 else df.where(F.pmod(F.xxhash64(*key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
