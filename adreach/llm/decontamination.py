@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adreach.operators.joins import bounded_broadcast
+from adreach.session import cut_lineage
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one word in this many is in a benchmark passage.
@@ -74,7 +75,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", te
     words but is not listed. An empty benchmark leaves every document clean.
     """
     documents = docs.select(F.col(doc_id).alias("doc_id"), ascii_words(F.col(text)).alias("words"))
-    windows = rarest_words(documents, benchmark_windows(items, item_id, item_text, size))
+    windows = cut_lineage(rarest_words(documents, benchmark_windows(items, item_id, item_text, size)))
     windows = windows.withColumn("len", F.size("window"))
     start = F.col("place") - F.col("offset")
     # The outer explode keeps one row of every document, with or without words or hits.
