@@ -34,8 +34,8 @@ PAGES = (
     the first drying.</p></div><p><a href=/3>Shop</a> <a href=/4>Guest book</a></p><p>You are visitor 4711</p></body></html>""",
     # Article with an advert and a share bar inside it.
     """<html><body><nav><a href=/>Start</a></nav><article><header><h1 data-main>A short walk
-    </h1><p data-main>By a walker</p></header><p data-main>We left early.</p><div class="advert"><p>Walking boots at half price
+    </h1><p data-main>By a walker</p></header><p data-main>We left early.</p><p data-main>Why?</p><p data-main>The sun was up.</p><p data-main>So.</p><div class="advert"><p>Walking boots at half price
     while stocks last, order now and pay later.</p></div><p data-main>The path follows the stream for an hour and then climbs through
-    the wood to the ridge, where the wind was strong.</p><div class="share"><a href=/s>Share</a></div></article><footer>Contact and
+    the wood to the ridge, where the wind was strong.</p><p data-main>We turned back.</p><p data-main>Home.</p><div class="share"><a href=/s>Share</a></div></article><footer>Contact and
     imprint</footer></body></html>""",
 )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ SCRIPT_STARTS = (
 )
 SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
 TRIGRAMS = 1 << 18
-TRAINING_DOCS = 8_000
+TRAINING_DOCS = 4_000
+# Distinct words of the training texts that are turned to letters together.
+WORDS_AT_ONCE = 50_000
 SWITCH_PENALTY = 12.0
 # A script counts as a language's own from this share of its letters.
 SCRIPT_SHARE = 0.01
@@ -85,16 +88,18 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", key:
         "lang is not null and text is not null")
     counts = (bounded_sample(known, training_docs, "key")
               .select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas())
-    names = tuple(sorted(counts["lang"].unique()))
+              .groupBy("lang", "word").agg(F.count("*").alias("n")).toArrow())
+    names = tuple(sorted(pc.unique(counts["lang"]).to_pylist()))
     seen = np.zeros((TRIGRAMS, len(names)), np.float64)
     used = np.zeros((len(names), len(SCRIPTS)))
     for i, name in enumerate(names):
-        own = counts[counts["lang"] == name]
-        points, letter, script, starts = letters_of(own["word"].tolist())
-        times = np.repeat(own["n"].to_numpy(), np.diff(np.append(starts, len(points)))) * letter
-        seen[:, i] = np.bincount(trigrams(points), times, TRIGRAMS)
-        used[i] = np.bincount(script, times, len(SCRIPTS))
+        own = counts.filter(pc.equal(counts["lang"], name))
+        for begin in range(0, len(own), WORDS_AT_ONCE):
+            part = own.slice(begin, WORDS_AT_ONCE)
+            points, letter, script, starts = letters_of(part["word"].to_pylist())
+            times = np.repeat(part["n"].to_numpy(), np.diff(np.append(starts, len(points)))) * letter
+            seen[:, i] += np.bincount(trigrams(points), times, TRIGRAMS)
+            used[i] += np.bincount(script, times, len(SCRIPTS))
     logs = np.log((seen + 0.02) / (seen.sum(0) + 0.02 * 20_000)) if names else seen
     return LanguageModel(names, logs.astype(np.float32), used >= SCRIPT_SHARE * np.maximum(used.sum(1, keepdims=True), 1))
 

@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.llm.texts import PerWord, SplitTexts, bounded_sample, split_texts, with_text_columns
+from adreach.llm.texts import PerWord, SplitTexts, bounded_sample, slices, split_texts, with_text_columns
 
 TRAINING_DOCS = 4_000
+# Distinct words whose inputs are worked out together.
+WORDS_AT_ONCE = 50_000
 WINDOW, STRIDE = 48, 24
 STATES = 8
 INPUTS = 4
@@ -194,15 +196,18 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     table = bounded_sample(rows, training_docs, "key").select("text", "label").toArrow()
     texts, labels = pa.concat_arrays([*table["text"].chunks, pa.array([], table["text"].type)]), table["label"].to_numpy()
     odds = WordOdds(np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32), int(labels.sum()), int((1 - labels).sum()))
+    for begin, end in slices(texts, 1 << 20):
+        part = split_texts(texts.slice(begin, end - begin))
+        own, runs, run_starts = slot_runs(part.words)
+        for i, y in enumerate(labels[begin:end]):
+            used = np.unique(part.codes[part.starts[i]:part.starts[i + 1]])
+            found = [own[used], *(runs[run_starts[c]:run_starts[c + 1]] for c in used)]
+            (odds.toxic if y else odds.clean)[np.unique(np.concatenate(found))] += 1
     split = split_texts(texts)
-    own, runs, run_starts = slot_runs(split.words)
-    for i, y in enumerate(labels):
-        used = np.unique(split.codes[split.starts[i]:split.starts[i + 1]])
-        found = [own[used], *(runs[run_starts[c]:run_starts[c + 1]] for c in used)]
-        (odds.toxic if y else odds.clean)[np.unique(np.concatenate(found))] += 1
     network, draw = Network(), np.random.default_rng(11)
     # A text's own label is left out of the odds that the network learns from.
-    inputs = np.concatenate([odds.inputs(split.words, 0), odds.inputs(split.words, 1)]) if len(labels) else np.zeros((0, INPUTS))
+    inputs = np.concatenate([np.zeros((0, INPUTS), np.float32), *(
+        odds.inputs(split.words[i:i + WORDS_AT_ONCE], label) for label in (0, 1) for i in range(0, len(split.words), WORDS_AT_ONCE))])
     codes = split.codes + np.repeat(labels, np.diff(split.starts)).astype(np.int64) * len(split.words)
     split = SplitTexts(split.starts, codes, split.words)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
