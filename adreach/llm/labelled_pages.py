@@ -38,4 +38,7 @@ PAGES = (
     while stocks last, order now and pay later.</p></div><p data-main>The path follows the stream for an hour and then climbs through
     the wood to the ridge, where the wind was strong.</p><p data-main>We turned back.</p><p data-main>Home.</p><div class="share"><a href=/s>Share</a></div></article><footer>Contact and
     imprint</footer></body></html>""",
+    # A very short article right between a menu and more links.
+    """<html><body><nav><a href=/>Start</a></nav><article><h1 data-main>Closed on Monday</h1><p data-main>Sorry.</p></article><nav>
+    <a href=/n>Next</a></nav><article><h1 data-main>Found</h1><p data-main>Keys.</p><p><a href=/m>More</a></p></article></body></html>""",
 )
