@@ -25,7 +25,7 @@ PAGES = (
     """<html><body><table><tr><td><a href=/1>Index</a></td><td><a href=/2>Next page</a></td></tr></table><div><p data-main>This page
     describes how to bind a book by hand with needle and thread, from folding the sheets to gluing the cover on.</p><p data-main>Fold
     every sheet in the middle and press the fold flat with a bone folder, then put four sheets inside each other to make one
-    gathering, and repeat this until the whole book lies before you.</p></div><p><a href=/1>Index</a> <a href=/3>Site map</a></p>
+    gathering, and repeat this until the whole book lies before you.</p></div><p><a href=/3>Next</a></p><p><a href=/1>Index</a> <a href=/3>Site map</a></p>
     <p>Last changed in March</p><p><a href=mailto:x>Mail</a></p></body></html>""",
     # The same kind of page with a slogan above and a count of visitors below the text.
     """<html><body><p><a href=/1>Back</a> <a href=/2>Up</a></p><p>All about paper</p><p><a href=/3>Shop</a></p><div><p data-main>Paper
@@ -41,4 +41,8 @@ PAGES = (
     # A very short article right between a menu and more links.
     """<html><body><nav><a href=/>Start</a></nav><article><h1 data-main>Closed on Monday</h1><p data-main>Sorry.</p></article><nav>
     <a href=/n>Next</a></nav><article><h1 data-main>Found</h1><p data-main>Keys.</p><p><a href=/m>More</a></p></article></body></html>""",
+    # A page that was cut off while loading, and one that is nothing but an article.
+    """<html><body><div><a href=/>Start</a></div><article><h1 data-main>Late trains</h1><p data-main>Trains on the coast line run an
+    hour late.</p><p data-main>Take the b""",
+    """<article><p data-main>Snow.</p></article>""",
 )

@@ -109,9 +109,9 @@ def blocks(html: str) -> list[Block]:
 
 
 def features(found: list[Block]) -> list[tuple[float, ...]]:
-    """What the tree sees of each block: its own numbers, its neighbours', and its surroundings."""
+    """What the tree sees of each block: its surroundings, its own numbers, and its neighbours'."""
     around = [(0, 0.0), *((b.words, b.linked) for b in found), (0, 0.0)]
-    return [(*around[i + 1], *around[i], *around[i + 2], float(b.beside), float(b.within)) for i, b in enumerate(found)]
+    return [(float(b.beside), float(b.within), *around[i + 1], *around[i], *around[i + 2]) for i, b in enumerate(found)]
 
 
 def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):

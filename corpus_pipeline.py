@@ -17,7 +17,7 @@ from adreach.session import fresh_dir
 from adreach.sources.tables import read_table
 
 # A document stays if one language has at least this share of its letters.
-MAIN_LANGUAGE_SHARE = 0.5
+MAIN_LANGUAGE_SHARE = 0.3
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language has half of the letters."""
+    """Drop documents without letters and those in which no language has three tenths of the letters."""
     rows = docs.select(F.struct("*").alias("__row"), "text")
     found = languages.with_languages(rows, languages.fit_languages(docs))
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE_SHARE)).select("__row.*")
