@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 # One CSV field per match, matched on the line with a comma put in front, so
 # every field is "comma, then value" and no match is ever empty: the value is a
 # quoted field (doubled quotes inside) closed right before a comma or the end,
-# or else a run of non-comma characters.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# or else a run of non-comma characters. The
+# possessive repeats never back up, so a value may have any length.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:

@@ -15,6 +15,7 @@ from adreach.config import CONVERSION_COLUMNS, DEFAULT_COLUMNS, DEFAULT_MARKETS,
 from adreach.functions.dates import month_of, parse_day, valid_month
 from adreach.functions.metrics import conditional_sum, safe_ratio, total_sum
 from adreach.operators.joins import bounded_broadcast
+from adreach.session import cut_lineage
 
 BUY_MODELS: tuple[tuple[str, str], ...] = (
     ("cpm", "CPM"),
@@ -172,13 +173,16 @@ def idle_placements_by_month(df: DataFrame, cols: DeliveryColumns = DEFAULT_COLU
     These are the rows the lifetime report lists for months in which the
     placement was idle.
     """
-    dated = df.select(month_of(cols.date).alias("month"), "campaign_id", "placement_id", "impressions")
-    active = dated.where(F.col("month").isNotNull()).select("month", "campaign_id").distinct()
-    placements = df.select("campaign_id", "placement_id").distinct()
-    lifetime = df.groupBy("placement_id").agg(total_sum(("impressions",)).alias("lifetime_impressions"))
-    delivered = (
-        dated.where(F.col("month").isNotNull() & (F.col("impressions") > 0)).select("month", "placement_id").distinct()
-    )
+    # One pass over the facts; everything else works on a row per month, campaign and placement.
+    cells = cut_lineage(
+        df.select(month_of(cols.date).alias("month"), "campaign_id", "placement_id", "impressions")
+        .groupBy("month", "campaign_id", "placement_id")
+        .agg(total_sum(("impressions",)).alias("impressions"), F.max(F.coalesce(F.col("impressions") > 0, F.lit(False))).alias("delivered"))
+    )
+    active = cells.where(F.col("month").isNotNull()).select("month", "campaign_id").distinct()
+    placements = cells.select("campaign_id", "placement_id").distinct()
+    lifetime = cells.groupBy("placement_id").agg(F.sum("impressions").alias("lifetime_impressions"))
+    delivered = cells.where(F.col("month").isNotNull() & F.col("delivered")).select("month", "placement_id").distinct()
     candidates = placements.join(active, "campaign_id")
     idle = candidates.join(delivered, ["month", "placement_id"], "left_anti")
     return idle.join(lifetime, "placement_id").select("month", "campaign_id", "placement_id", "lifetime_impressions")

@@ -44,17 +44,13 @@ def filter_month(df: DataFrame, month: str, cols: DeliveryColumns = DEFAULT_COLU
     return df.where(F.col(cols.date).startswith(month))
 
 
-def row_at(df: DataFrame, n: int, order: tuple[str, ...] = ("export_id", "line_no"),
-           small_n: int = 100_000) -> DataFrame:
+def row_at(df: DataFrame, n: int, order: tuple[str, ...] = ("export_id", "line_no")) -> DataFrame:
     """The n-th row (1-based) in ``order``; empty when n < 1 or past the end.
 
-    Identical repeated rows take consecutive positions. For small n each task
-    keeps only its first n rows (a bounded top-n); for large n the position is
-    located from per-key counts so no task holds n rows.
+    Identical repeated rows take consecutive positions. The position is located
+    from per-key counts, so no task ever holds n rows.
     """
     require_columns(df, *order)
     if n < 1:
         return df.limit(0)
-    if n <= small_n:
-        return df.orderBy(*order).offset(n - 1).limit(1)
     return locate_position(df, n, order)

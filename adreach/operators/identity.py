@@ -1,11 +1,7 @@
 """Publisher identity: which site ids and name spellings are the same publisher.
 
-Site ids and normalised names form a bipartite graph (a delivery row links its
-site id to its name). Components are found by min-label propagation on
-DataFrames: names take the smallest label of their sites, sites the smallest
-label of their names, until no label changes. Each round is two aggregates
-over the distinct edges; labels are checkpointed to the shared folder every
-round so lineage stays short and a lost executor only repeats one round.
+A delivery row links its site id to its normalised name. Sites that share a
+name are linked to the smallest of them, and connected sites are one publisher.
 """
 
 from __future__ import annotations
@@ -14,33 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adreach.functions.text import normalise_publisher
+from adreach.operators.components import connected_components
 from adreach.session import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def publisher_components(df: DataFrame, publisher: str = "site_dcm") -> DataFrame:
+    """Each site id with the smallest site id of its publisher and the spellings of its name."""
     edges = cut_lineage(
         df.select("site_id", normalise_publisher(F.col(publisher)).alias("name"))
         .where(F.col("site_id").isNotNull() & F.col("name").isNotNull())
         .distinct()
     )
-    labels = cut_lineage(edges.select("site_id").distinct().withColumn("label", F.col("site_id")))
-    for _ in range(MAX_ROUNDS):
-        name_labels = edges.join(labels, "site_id").groupBy("name").agg(F.min("label").alias("label"))
-        proposed = edges.join(name_labels, "name").groupBy("site_id").agg(F.min("label").alias("new_label"))
-        updated = cut_lineage(
-            labels.join(proposed, "site_id", "left").select(
-                "site_id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-                (F.col("new_label") < F.col("label")).alias("__changed"),
-            )
-        )
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.select("site_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"publisher components did not converge in {MAX_ROUNDS} rounds")
+    first = edges.groupBy("name").agg(F.min("site_id").alias("b"))
+    links = edges.join(first, "name").select(F.col("site_id").alias("a"), "b")
+    labels = connected_components(links).select(F.col("node").alias("site_id"), F.col("component").alias("label"))
     spellings = df.groupBy("site_id").agg(F.array_sort(F.collect_set(publisher)).alias("spellings"))
     return labels.join(spellings, "site_id", "right").select(
         "site_id", F.coalesce(F.col("label"), F.col("site_id")).alias("publisher_key"), "spellings"

@@ -146,13 +146,16 @@ def report_with_subtotals(delivery: DataFrame, markets: DataFrame, cols: Deliver
         "clicks",
     )
     flagged = flag_out_of_market(slim, markets, cols)
-    rolled = flagged.rollup("month", "campaign", "publisher").agg(
-        F.grouping_id().alias("__gid"),
+    # The rollup repeats its input once per level, so it gets one row per group, not the facts.
+    leaves = flagged.groupBy("month", "campaign", "publisher").agg(
         total_sum(("impressions",)).alias("total_imps"),
         conditional_sum(F.col("out_of_market"), ("impressions",)).alias("out_imps"),
         total_sum(("clicks",)).alias("total_clks"),
         conditional_sum(F.col("out_of_market"), ("clicks",)).alias("out_clks"),
     )
+    sums = ("total_imps", "out_imps", "total_clks", "out_clks")
+    rolled = leaves.rollup("month", "campaign", "publisher").agg(
+        F.grouping_id().alias("__gid"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
     level = F.when(F.col("__gid") == 0, 0).when(F.col("__gid") == 1, 1).when(F.col("__gid") == 3, 2).otherwise(3)
     return rolled.select(
         level.cast("int").alias("level"), "month", "campaign", "publisher", "total_imps", "out_imps", "total_clks", "out_clks"

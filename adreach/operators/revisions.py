@@ -51,7 +51,10 @@ def latest_revision_rows(delivery: DataFrame, exports: DataFrame) -> DataFrame:
 
 def duplicate_lines(delivery: DataFrame) -> DataFrame:
     """(export_id, line_no) pairs loaded more than once, and whether the copies agree."""
-    variants = delivery.groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("__n"))
+    line = ["export_id", "line_no"]
+    repeated = delivery.groupBy(*line).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(*line)
+    # Only rows of repeated lines are compared as a whole.
+    variants = delivery.join(repeated, line, "left_semi").groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         variants.groupBy("export_id", "line_no")
         .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("__variants"))

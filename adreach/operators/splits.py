@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreach.functions.dates import month_of
 from adreach.functions.metrics import total_sum
 
 
+def piece_name(value: Column) -> Column:
+    """Name of a value's folder: ``null``, or ``is `` and the value."""
+    return F.coalesce(F.concat(F.lit("is "), value.cast("string")), F.lit("null"))
+
+
 def write_split(df: DataFrame, column: str, path: str) -> None:
     """Write ``df`` as Parquet with one folder per value of ``column``.
 
-    Null and empty values share Spark's default partition folder. Tasks write
-    their own rows without a shuffle, so a large piece is written by every
-    task in parallel rather than by one.
+    Folders are named by ``piece_name``, so null and the empty text have their
+    own. Rows are brought together by piece first and large pieces are split
+    again, so the number of files follows the data, not tasks times values.
     """
-    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    pieces = df.withColumn("piece", piece_name(F.col(column)))
+    pieces.hint("rebalance", "piece").write.mode("errorifexists").partitionBy("piece").parquet(path)
 
 
 def read_piece(spark: SparkSession, path: str, schema: str, column: str, value: str | None) -> DataFrame:
     """The rows of one piece; the filter prunes every other folder."""
-    pieces = spark.read.schema(schema).parquet(path)
-    cond = F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
-    return pieces.where(cond)
+    pieces = spark.read.schema(f"{schema}, piece string").parquet(path)
+    return pieces.where(F.col("piece") == piece_name(F.lit(value).cast("string"))).drop("piece")
 
 
 def with_month(df: DataFrame, date: str = "date") -> DataFrame:

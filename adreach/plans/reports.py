@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adreach.operators import report
-from adreach.session import fresh_dir
+from adreach.session import cut_lineage, fresh_dir
 from adreach.sources import tables
-from adreach.sources.delimited import read_report_tsv, write_report_tsv
+from adreach.sources.delimited import write_report_tsv
 
 # Serviced markets and the out-of-market flag, shared by the statements below.
 _FLAGGED = """
@@ -128,9 +128,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.delivery(spark, data_dir), tables.markets(spark, data_dir)
 
 
-def _stored(spark: SparkSession, result: DataFrame, out_dir: str) -> DataFrame:
-    write_report_tsv(result, out_dir)
-    return read_report_tsv(spark, out_dir, report.REPORT_SCHEMA)
+def _stored(result: DataFrame, out_dir: str) -> DataFrame:
+    """Write the report and return its rows as they were, whatever line breaks their names hold."""
+    rows = cut_lineage(result)
+    write_report_tsv(rows, out_dir)
+    return rows
 
 
 def monthly_snapshot_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,17 +140,17 @@ def monthly_snapshot_report(spark: SparkSession, data_dir: str, out_dir: str | N
 
     The report is written as tab-separated text sorted by month, campaign,
     publisher and buy model (into ``out_dir``, by default a new folder under
-    the shared folder) and returned as stored.
+    the shared folder); the rows themselves are returned.
     """
     result = report.snapshot_monthly(*_inputs(spark, data_dir))
-    return _stored(spark, result, out_dir or fresh_dir(spark, "monthly_snapshot_report"))
+    return _stored(result, out_dir or fresh_dir(spark, "monthly_snapshot_report"))
 
 
 def lifetime_snapshot_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per active month and campaign, the campaign's all-time totals per publisher
-    and buy model, written as tab-separated text and returned as stored."""
+    and buy model, also written as tab-separated text."""
     result = report.snapshot_lifetime(*_inputs(spark, data_dir))
-    return _stored(spark, result, out_dir or fresh_dir(spark, "lifetime_snapshot_report"))
+    return _stored(result, out_dir or fresh_dir(spark, "lifetime_snapshot_report"))
 
 
 def market_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:

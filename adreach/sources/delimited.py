@@ -10,6 +10,8 @@ null, and no trimming of edge spaces on either side.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,26 +119,28 @@ def read_report_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_prepared_exports(lines: DataFrame, out_dir: str, sample_size: int = 750, seed: int = 42) -> DataFrame:
     """The export preparation job over a table of raw export lines.
 
-    Writes ``<out>/data/export_id=<id>/`` with each export's data lines (envelope
-    removed, carriage returns removed) as gzip text without a header,
-    ``<out>/sidecar/export_id=<id>/`` with the export's cleaned header names on
+    Writes ``<out>/run-<unique>/data/export_id=<id>/`` with each export's data lines (envelope
+    removed, one trailing carriage return removed) in file order as gzip text without
+    a header, ``sidecar/export_id=<id>/`` beside it with the export's cleaned header names on
     one line, and ``<out>/sample`` with a fixed sample of the non-blank data
-    lines. Each run writes into its own new folder, so a sample never appends
-    to an earlier one. Returns the stored sample.
+    lines. A further run writes a folder of its own, and its sample replaces the
+    earlier one as the current version. Returns the stored sample.
     """
     from adreach.sources.exports import header_names, strip_envelope
     from adreach.functions.text import strip_carriage_return
+    from adreach.sources import versioned
 
     spark = lines.sparkSession
     body = strip_envelope(lines).withColumn("line", strip_carriage_return(F.col("line")))
-    body.select("export_id", "line").write.mode("errorifexists").option("compression", "gzip").partitionBy(
+    run = f"{out_dir}/run-{uuid.uuid4().hex}"
+    ordered = body.repartition("export_id").sortWithinPartitions("export_id", "line_no")
+    ordered.select("export_id", "line").write.mode("errorifexists").option("compression", "gzip").partitionBy(
         "export_id"
-    ).text(f"{out_dir}/data")
+    ).text(f"{run}/data")
     sidecars = header_names(lines).select("export_id", F.array_join(F.transform("display", clean_header_name), ",").alias("line"))
-    sidecars.write.mode("errorifexists").partitionBy("export_id").text(f"{out_dir}/sidecar")
+    sidecars.write.mode("errorifexists").partitionBy("export_id").text(f"{run}/sidecar")
     sample = sample_rows(body.where(F.trim(F.col("line")) != ""), sample_size, seed)
-    sample.write.mode("errorifexists").parquet(f"{out_dir}/sample")
-    return spark.read.parquet(f"{out_dir}/sample")
+    return spark.read.parquet(versioned.write_version(sample, f"{out_dir}/sample"))
 
 
 def read_display_header_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ split); a running sum of counts per file gives the lines before each split,
 and that small table is joined back:
 ``line_no = id - first_id_of_split + lines_before_split + 1``.
 The lines themselves are never shuffled or sorted, gzip files (one split each)
-work unchanged, and a recomputed partition gets the same ids because a file
-split is always read in the same order.
+work unchanged. The tagged lines are stored once, so that counts and lines
+come from the same splits whatever cores a later scan would find.
 """
 
 from __future__ import annotations
@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adreach.operators.joins import bounded_broadcast
+from adreach.session import cut_lineage
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, line_no, line) for every line of the text files under ``path``."""
-    tagged = spark.read.text(path).select(
+    tagged = cut_lineage(spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
-    )
+    ))
     splits = tagged.groupBy("file_path", "__block").agg(
         F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
@@ -47,12 +48,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def export_lines_from_files(spark: SparkSession, path: str, exports: DataFrame) -> DataFrame:
     """Raw export files as (export_id, line_no, line), matching each file to its
-    registration by file name. Files with no registration are left out."""
+    registration by file name. A file without a registration is an error."""
     lines = read_numbered_lines(spark, path)
     registered = bounded_broadcast(
         exports.distinct().select(
             F.element_at(F.split("file_name", "/"), -1).alias("__name"), "export_id"
         )
     )
-    named = lines.withColumn("__name", F.element_at(F.split("file_path", "/"), -1))
+    # Spark gives file paths in URL form, in which a plus sign stands for itself.
+    path_text = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    named = lines.withColumn("__name", F.element_at(F.split(path_text, "/"), -1))
+    unknown = [r["__name"] for r in named.select("__name").distinct().join(registered, "__name", "left_anti").limit(5).collect()]
+    if unknown:
+        raise ValueError(f"files without a registration, such as {unknown}")
     return named.join(registered, "__name").select("export_id", "line_no", "line")

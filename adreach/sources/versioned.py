@@ -26,7 +26,9 @@ def commits(spark: SparkSession, table: str) -> DataFrame:
     """The commit records of a table (empty when it has none yet)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{table}/_commits")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
@@ -108,7 +110,9 @@ def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """(last batch covered, folder) of the newest committed snapshot, if any."""
     try:
         snaps = spark.read.schema(SNAPSHOT_SCHEMA).json(f"{table}/_snapshots")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = snaps.orderBy(F.col("upto").desc(), F.col("committed_at").desc()).first()
     return None if row is None else (int(row["upto"]), row["path"])

@@ -215,17 +215,19 @@ def test_prepare_export_writes_trimmed_data_and_sidecars(spark, data_root, scrat
     out = os.path.join(scratch_dir, "prepared")
     sample = prepare_export(spark, data_dir, out)
     assert sample.count() == 750
+    (run,) = [f for f in os.listdir(out) if f.startswith("run-")]
+    assert prepare_export(spark, data_dir, out).count() == 750
     table = pq.read_table(os.path.join(data_dir, "export_lines.parquet")).to_pylist()
     by_export = {}
     for r in table:
         by_export.setdefault(r["export_id"], {})[r["line_no"]] = r["line"]
     for eid, lines in by_export.items():
         last = max(lines)
-        want = sorted(re.sub("\r$", "", lines[n]) for n in lines if 10 < n < last)
-        folder = os.path.join(out, "data", f"export_id={eid}")
+        want = [re.sub("\r$", "", lines[n]) for n in sorted(lines) if 10 < n < last]
+        folder = os.path.join(out, run, "data", f"export_id={eid}")
         assert all(f.endswith(".gz") for f in os.listdir(folder) if f.startswith("part-"))
-        got = sorted(r["value"] for r in spark.read.text(folder).collect())
+        got = [r["value"] for r in spark.read.text(folder).collect()]
         assert got == want
-        sidecar = spark.read.text(os.path.join(out, "sidecar", f"export_id={eid}")).collect()
+        sidecar = spark.read.text(os.path.join(out, run, "sidecar", f"export_id={eid}")).collect()
         header = next(csv.reader([lines[10].rstrip("\r")]))
         assert [r["value"] for r in sidecar] == [",".join(clean_header_name_py(h) for h in header)]

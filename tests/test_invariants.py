@@ -106,7 +106,7 @@ def test_split_pieces_reassemble_the_table(spark, data_root, scratch_dir):
     pieces = spark.read.schema(tables.DELIVERY_SCHEMA + ", month string").parquet(out)
     assert pieces.count() == tables.delivery(spark, data_dir).count()
     assert summary.agg(F.sum("rows")).first()[0] == tables.delivery(spark, data_dir).count()
-    march = pieces.where(F.col("month") == "2024-03").drop("month")
+    march = pieces.where(F.col("month") == "2024-03").drop("month", "piece")
     assert _rows(march) == _rows(filters.filter_month(tables.delivery(spark, data_dir), "2024-03"))
 
 
