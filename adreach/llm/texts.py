@@ -87,7 +87,7 @@ class PerWord:
     memory and never changes a value.
     """
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list], list], limit: int = 600_000):
         self.compute, self.half = compute, limit // 2
         self.recent, self.older = {}, {}
 
