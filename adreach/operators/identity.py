@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adreach.functions.text import normalise_publisher
 from adreach.operators.components import connected_components
+from adreach.operators.joins import keep_listed
 from adreach.session import cut_lineage
 
 
@@ -28,3 +29,14 @@ def publisher_components(df: DataFrame, publisher: str = "site_dcm") -> DataFram
     return labels.join(spellings, "site_id", "right").select(
         "site_id", F.coalesce(F.col("label"), F.col("site_id")).alias("publisher_key"), "spellings"
     )
+
+
+def rows_of_publisher(df: DataFrame, name: str, publisher: str = "site_dcm") -> DataFrame:
+    """Rows of every site that is the same publisher as a site called ``name``, in any spelling.
+
+    Rows come back unchanged; a name that occurs nowhere keeps none.
+    """
+    sites = publisher_components(df, publisher).select("site_id", "publisher_key")
+    called = df.where(normalise_publisher(F.col(publisher)) == normalise_publisher(F.lit(name))).select("site_id")
+    keys = keep_listed(sites, "site_id", called).select("publisher_key")
+    return keep_listed(df, "site_id", keep_listed(sites, "publisher_key", keys).select("site_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreach.config import DEFAULT_COLUMNS, DEFAULT_MARKETS, DeliveryColumns, MarketColumns
@@ -38,12 +38,24 @@ def positional_geo_values(market_lines: DataFrame, line_col: str = "value") -> D
     deleted, and empty fields dropped; an 8-field line then holds the name in
     its fifth field and a shorter line in its fourth.
     """
+    return _positional_listings(market_lines, line_col).select(F.col("name").alias("value")).distinct()
+
+
+def _positional_listings(market_lines: DataFrame, line_col: str) -> DataFrame:
+    """(name, flag) of each raw market line; the flag is the last field that is not empty."""
     fields = F.filter(F.transform(csv_fields(F.col(line_col)), unquote_stripping), lambda t: t != "")
-    return (
-        market_lines.select(
-            F.when(F.size(fields) == 8, F.get(fields, 4)).otherwise(F.get(fields, 3)).alias("value")
-        ).distinct()
-    )
+    return market_lines.select(fields.alias("f")).select(
+        F.when(F.size("f") == 8, F.get("f", F.lit(4))).otherwise(F.get("f", F.lit(3))).alias("name"),
+        F.element_at("f", -1).alias("flag"))
+
+
+def positional_market_names(market_lines: DataFrame, line_col: str = "value", serviced_value: str = "Yes") -> DataFrame:
+    """Market names of raw market lines, read by position, and whether any of their lines is serviced.
+
+    Lines with fewer than four fields give no name.
+    """
+    listings = _positional_listings(market_lines.where(F.col(line_col) != ""), line_col).where(F.col("name").isNotNull())
+    return listings.groupBy("name").agg(F.max(F.col("flag") == serviced_value).alias("serviced"))
 
 
 def flag_out_of_market(
@@ -99,3 +111,18 @@ def market_flag_conflicts(markets: DataFrame, cols: MarketColumns = DEFAULT_MARK
         F.coalesce(F.col("__any_yes"), F.lit(False)).alias("serviced"),
         (F.coalesce(F.col("__any_yes"), F.lit(False)) & F.col("__any_not_yes")).alias("conflicting"),
     )
+
+
+def loose_name(name: Column) -> Column:
+    """A market name for matching spellings: lower case, trimmed, inner white space as one space."""
+    return F.trim(F.regexp_replace(F.lower(name), r"[ \t\n\r\u00a0]+", " "))
+
+
+def repaired_names(names: DataFrame, markets: DataFrame, cols: MarketColumns = DEFAULT_MARKETS) -> DataFrame:
+    """(name, listed_name): unlisted market names of a one-column table that differ from exactly
+    one listed name by case and white space alone."""
+    listed = markets.select(F.col(cols.market).alias("listed_name")).distinct()
+    forms = listed.groupBy(loose_name(F.col("listed_name")).alias("__form")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("listed_name").alias("listed_name")).where("__n = 1")
+    unlisted = drop_listed(names.toDF("name").where("name is not null").distinct(), "name", listed)
+    return unlisted.join(bounded_broadcast(forms), loose_name(F.col("name")) == F.col("__form")).select("name", "listed_name")

@@ -212,3 +212,18 @@ def top_out_of_market_publishers(
     return ranked.where(F.col("rank") <= top).select(
         "month", F.col("rank").cast("int").alias("rank"), "site_id", "out_imps", "total_imps"
     )
+
+
+def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Figures that differ between two monthly reports, one row per group and metric.
+
+    A group found in only one report gives a row for every metric, null on the
+    missing side. The reports are stacked and grouped, so null keys match.
+    """
+    metrics = metric_columns()
+    both = old.withColumn("__new", F.lit(False)).unionByName(new.withColumn("__new", F.lit(True)))
+    sides = both.groupBy(*REPORT_KEYS).agg(*[
+        F.struct(F.lit(m).alias("metric"), F.max(F.when(~F.col("__new"), F.col(m))).alias("old_value"),
+                 F.max(F.when(F.col("__new"), F.col(m))).alias("new_value")).alias(m) for m in metrics])
+    changes = sides.select(*REPORT_KEYS, F.explode(F.array(*metrics)).alias("__c")).select(*REPORT_KEYS, "__c.*")
+    return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

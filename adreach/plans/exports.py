@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adreach.session import fresh_dir
 from adreach.sources import exports, tables
+from adreach.sources.textfiles import numbered_export_lines
 
 STRIP_EXPORT_ENVELOPE_SQL = """
 SELECT e.export_id, e.line_no, e.line FROM export_lines e
@@ -100,12 +101,7 @@ def corrupt_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ingest(lines: DataFrame, out_dir: str) -> None:
     """Classify every data line once and store it under ``outcome=delivery`` or
     ``outcome=quarantine`` (quarantined lines keep their reason and text)."""
-    classified = exports.classify_lines(lines)
-    outcome = F.when(F.col("reason").isNull(), F.lit("delivery")).otherwise(F.lit("quarantine"))
-    stored = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).withColumn(
-        "outcome", outcome
-    )
-    stored.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    exports.with_outcome(lines).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -135,3 +131,20 @@ def prepare_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     out = out_dir or fresh_dir(spark, "prepare_export")
     return write_prepared_exports(tables.export_lines(spark, data_dir), out, sample_size, seed)
+
+
+def load_display_header_files(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load export files that begin with a display header (folders ``export_id=<id>``) as one table.
+
+    All lines are stored once under ``out_dir``: loaded rows in
+    ``outcome=loaded``, lines of the wrong size and files whose cleaned names
+    collide, with their reason and text, in ``outcome=set_aside``. Returns the rows.
+    """
+    out = out_dir or fresh_dir(spark, "load_display_header_files")
+    rows = exports.display_header_rows(numbered_export_lines(spark, files_dir))
+    bad = F.col("reason").isNotNull()
+    outcome = F.when(bad, F.lit("set_aside")).otherwise(F.lit("loaded"))
+    rows.withColumn("line", F.when(bad, F.col("line"))).withColumn("outcome", outcome).write.mode("errorifexists").partitionBy(
+        "outcome").parquet(out)
+    return spark.read.schema(rows.schema.add("outcome", "string")).parquet(out).where("outcome = 'loaded'").select(
+        "export_id", *exports.DISPLAY_COLUMNS)

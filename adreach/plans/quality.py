@@ -141,8 +141,8 @@ def export_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_delivery_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every line; write passing lines to ``<out>/clean`` and failing lines
-    with their reasons to ``<out>/quarantine`` in one pass; return the failures."""
+    """Check every line; write passing lines to ``<out>/lines/status=clean`` and failing lines with
+    their reasons to ``<out>/lines/status=quarantine`` in one pass; return the failures."""
     out = out_dir or fresh_dir(spark, "validate_delivery_rows")
     checked = quality.check_delivery_rows(tables.delivery(spark, data_dir), tables.markets(spark, data_dir))
     status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -204,15 +204,15 @@ def merge_new_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     from adreach.sources import versioned
 
     out = out_dir or fresh_dir(spark, "merge_new_exports")
-    classified = raw.classify_lines(tables.export_lines(spark, data_dir))
-    outcome = F.when(F.col("reason").isNull(), F.lit("delivery")).otherwise(F.lit("quarantine"))
     ingest_path = versioned.write_version(
-        classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).withColumn("outcome", outcome),
-        f"{out}/ingest",
-        partition_by=["outcome"],
-    )
+        raw.with_outcome(tables.export_lines(spark, data_dir)), f"{out}/ingest", partition_by=["outcome"])
     source = read_ingested(spark, ingest_path)
     columns = tables.column_names(tables.PARSED_SCHEMA)
     merged = revisions.merge_latest(tables.delivery(spark, data_dir), source, tables.exports(spark, data_dir), columns)
     versioned.write_version(merged, f"{out}/delivery")
     return versioned.read_current(spark, f"{out}/delivery", tables.PARSED_SCHEMA)
+
+
+def publisher_rows_normalised(spark: SparkSession, data_dir: str, publisher: str = "Belultem Media, Inc") -> DataFrame:
+    """One publisher's delivery rows over all its name spellings and site ids."""
+    return identity.rows_of_publisher(tables.delivery(spark, data_dir), publisher)

@@ -3,12 +3,21 @@ the whole-table market split and its per-campaign, per-publisher and rollup view
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import replace
 
-from adreach.operators import report
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adreach.config import DEFAULT_COLUMNS
+from adreach.functions.dates import month_of
+from adreach.functions.metrics import conditional_sum, metric_columns, total_sum
+from adreach.operators import markets, report
+from adreach.operators.revisions import latest_revision_rows
+from adreach.plans.quality import merge_new_exports
 from adreach.session import cut_lineage, fresh_dir
-from adreach.sources import tables
-from adreach.sources.delimited import write_report_tsv
+from adreach.sources import tables, versioned
+from adreach.sources.delimited import report_records, write_report_tsv
 
 # Serviced markets and the out-of-market flag, shared by the statements below.
 _FLAGGED = """
@@ -123,6 +132,30 @@ ranked AS (
 SELECT month, CAST(rank AS INTEGER) AS rank, site_id, out_imps, total_imps FROM ranked WHERE rank <= 5
 """
 
+# Text of a record's field: null is empty, empty text is two quotes, and quotes protect what would break the record.
+_FIELD = """CASE WHEN {0} IS NULL THEN '' WHEN {0} = '' THEN '""'
+  WHEN regexp_matches({0}, '[\\t\\n\\r"]') THEN '"' || replace({0}, '"', '""') || '"' ELSE {0} END"""
+
+REPORT_TSV_OUTPUT_SQL = "SELECT row_number() OVER (ORDER BY " + ", ".join(f"{k} NULLS FIRST" for k in report.REPORT_KEYS) + """) AS position,
+  """ + " || chr(9) || ".join([_FIELD.format(k) for k in report.REPORT_KEYS] + metric_columns()) + """ AS record
+FROM (""" + MONTHLY_SNAPSHOT_SQL + ")"
+
+_LOOSE = "trim(regexp_replace(lower({0}), '[ \\t\\n\\r' || chr(160) || ']+', ' ', 'g'))"
+
+MARKET_NAME_REPAIR_SQL = """
+WITH listed AS (SELECT dma, bool_or(coalesce(serviced = 'Yes', false)) AS serviced FROM dma_markets GROUP BY 1),
+forms AS (SELECT """ + _LOOSE.format("dma") + """ AS form, bool_or(serviced) AS serviced FROM listed GROUP BY 1 HAVING count(*) = 1),
+rows AS (
+  SELECT substr(d.date, 1, 7) AS month, d.campaign, coalesce(d.impressions, 0) AS imps,
+    coalesce(l.serviced, false) AS exact, CASE WHEN l.dma IS NULL THEN coalesce(f.serviced, false) ELSE l.serviced END AS repaired
+  FROM delivery_report d LEFT JOIN listed l ON l.dma = d.designated_market_area_dma
+  LEFT JOIN forms f ON f.form = """ + _LOOSE.format("d.designated_market_area_dma") + """)
+SELECT month, campaign, CAST(sum(imps) AS BIGINT) AS total_imps,
+  CAST(sum(CASE WHEN exact THEN 0 ELSE imps END) AS BIGINT) AS out_imps,
+  CAST(sum(CASE WHEN repaired THEN 0 ELSE imps END) AS BIGINT) AS out_imps_repaired
+FROM rows GROUP BY 1, 2
+"""
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.delivery(spark, data_dir), tables.markets(spark, data_dir)
@@ -191,3 +224,61 @@ def serviced_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_out_of_market_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: the five publishers with the most out-of-market impressions."""
     return report.top_out_of_market_publishers(*_inputs(spark, data_dir))
+
+
+def report_tsv_output(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the monthly report as sorted tab-separated files, a header in each, and return their records.
+
+    Every run writes a folder of its own under ``out_dir`` and makes it the
+    current version, which replaces that of an earlier run.
+    """
+    out = out_dir or fresh_dir(spark, "report_tsv_output")
+    path = f"{out}/run-{uuid.uuid4().hex}"
+    write_report_tsv(report.snapshot_monthly(*_inputs(spark, data_dir)), path)
+    versioned.commit_version(spark, out, path)
+    return report_records(spark, path)
+
+
+def refresh_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in new raw exports, let them revise earlier numbers, and publish the monthly report anew.
+
+    ``out_dir`` gets the quarantined lines, the merged delivery table and the
+    report as tab-separated text; each run commits folders of its own, so a
+    stopped run can be repeated.
+    """
+    out = out_dir or fresh_dir(spark, "refresh_monthly_report")
+    current = merge_new_exports(spark, data_dir, f"{out}/merge")
+    result = report.snapshot_monthly(current, tables.markets(spark, data_dir))
+    path = f"{out}/report/run-{uuid.uuid4().hex}"
+    rows = _stored(result, path)
+    versioned.commit_version(spark, f"{out}/report", path)
+    return rows
+
+
+def report_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Published report figures that the new raw exports change, with old and new values."""
+    delivery, listings = _inputs(spark, data_dir)
+    old = report.snapshot_monthly(latest_revision_rows(delivery, tables.exports(spark, data_dir)), listings)
+    return report.restatements(old, refresh_monthly_report(spark, data_dir, out_dir))
+
+
+def market_name_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per month and campaign, impressions out of market as delivered and once misspelled market names are repaired.
+
+    The names to correct (as delivered, and the listed name each stands for) are written to ``out_dir``.
+    """
+    out = out_dir or fresh_dir(spark, "market_name_repair")
+    delivery, listings = _inputs(spark, data_dir)
+    market = DEFAULT_COLUMNS.market
+    # The delivery rows are read once; the rest works on one row per month, campaign and market.
+    groups = cut_lineage(delivery.groupBy(month_of(DEFAULT_COLUMNS.date).alias("month"), "campaign", market).agg(
+        total_sum(("impressions",)).alias("impressions")))
+    markets.repaired_names(groups.select(market), listings).write.mode("errorifexists").parquet(out)
+    names = spark.read.parquet(out)
+    meant = groups.join(names, groups[market] == names["name"], "left").withColumn("meant", F.coalesce("listed_name", market))
+    flagged = markets.flag_out_of_market(markets.flag_out_of_market(meant, listings), listings,
+                                         replace(DEFAULT_COLUMNS, market="meant"), flag="still_out")
+    return flagged.groupBy("month", "campaign").agg(
+        total_sum(("impressions",)).alias("total_imps"),
+        conditional_sum(F.col("out_of_market"), ("impressions",)).alias("out_imps"),
+        conditional_sum(F.col("still_out"), ("impressions",)).alias("out_imps_repaired"))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adreach.functions.text import clean_header_name
 from adreach.operators.sampling import sample_rows
+from adreach.sources.textfiles import read_numbered_lines
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -169,3 +170,25 @@ def read_display_header_csv(spark: SparkSession, path: str, types: dict[str, str
     return renamed.select(
         *[(F.col(f"`{n}`").cast(types[n]) if n in types else F.col(f"`{n}`")).alias(n) for n in names]
     )
+
+
+def report_records(spark: SparkSession, path: str) -> DataFrame:
+    """(position, record): the text of every record of a stored report, headers left out.
+
+    Positions run on through the files in name order. A line belongs to the
+    record before it while a quote is open, so names may hold line breaks.
+    """
+    lines = read_numbered_lines(spark, path).withColumn(
+        "__quotes", F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))))
+    in_file = Window.partitionBy("file_path").orderBy("line_no")
+    quotes_before = F.coalesce(F.sum("__quotes").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = lines.withColumn("__starts", (quotes_before % 2 == 0).cast("int"))
+    numbered = starts.withColumn("__record", F.sum("__starts").over(in_file))
+    records = numbered.groupBy("file_path", "__record").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__lines")).where("__record > 1")
+    # One row per file.
+    sizes = records.groupBy(F.col("file_path").alias("__file")).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    return records.join(offsets, F.col("file_path") == F.col("__file")).select(
+        (F.col("__before") + F.col("__record") - 1).alias("position"), F.array_join("__lines.line", "\n").alias("record"))

@@ -67,6 +67,12 @@ REQUIRED_NAMES = tuple(
     )
 )
 
+# Columns of a table of export files loaded by display header, named by the cleaned header names.
+DISPLAY_COLUMNS = (
+    "date", "campaign", "campaign_id", "site_dcm", "site_id_dcm", "site_dfa", "site_id_dfa", "placement", "placement_id",
+    "placement_cost_structure", "designated_market_area_dma", "impressions", "clicks", "media_cost", "percent_viewable",
+) + tuple(clean_header_name_py(h) for h in CONVERSION_HEADERS)
+
 
 def strip_envelope(lines: DataFrame, leading: int = LEADING_LINES) -> DataFrame:
     """Lines after the first ``leading`` and before the last line of each export.
@@ -253,6 +259,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.select("export_id", "line_no", *[t for t, _ in FIELD_SOURCES], F.col("__verdict").alias("reason"), "line")
 
 
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """Classified data lines as ingest jobs store them: ``outcome`` is ``delivery`` or
+    ``quarantine``, and only quarantined lines keep their text."""
+    bad = F.col("reason").isNotNull()
+    return classify_lines(lines).withColumn("line", F.when(bad, F.col("line"))).withColumn(
+        "outcome", F.when(bad, F.lit("quarantine")).otherwise(F.lit("delivery")))
+
+
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Typed delivery rows of the good data lines."""
     return classify_lines(lines).where(F.col("reason").isNull()).drop("reason", "line")
@@ -280,3 +294,26 @@ def parse_lines_stripping(lines: DataFrame) -> DataFrame:
         *[F.when(ok, F.col(t)).alias(t) for t, _ in FIELD_SOURCES],
         F.col("__verdict").alias("is_corrupt"),
     )
+
+
+def display_header_rows(lines: DataFrame, columns: tuple[str, ...] = DISPLAY_COLUMNS) -> DataFrame:
+    """Lines of files that begin with a display header, as text columns matched by cleaned name.
+
+    A column that a file lacks is null; header names outside ``columns`` are
+    dropped. ``reason`` is null for a good row, ``field_count`` for a line of
+    the wrong size and ``name_collision`` for every line of a file in which two
+    names clean alike. ``line`` keeps the text. Blank lines are left out.
+    """
+    names = F.col("names")
+    files = header_names(lines, header_line=1).select(
+        F.col("export_id").alias("__eid"), F.size(names).alias("__n_fields"),
+        (F.size(F.array_distinct(names)) < F.size(names)).alias("__collides"),
+        F.array(*[F.array_position(names, c).cast("int") for c in columns]).alias("__at"),
+    )
+    text = strip_carriage_return(F.col("line"))
+    data = lines.where(F.col("line_no") > 1).withColumn("line", text).where(F.trim("line") != "")
+    joined = data.withColumn("__fields", csv_fields(F.col("line"))).join(files, F.col("export_id") == F.col("__eid"))
+    reason = F.when(F.col("__collides"), "name_collision").when(F.size("__fields") != F.col("__n_fields"), "field_count")
+    value = lambda at: F.when(at > 0, empty_to_null(unquote(F.get("__fields", at - 1))))
+    rows = joined.select("export_id", F.transform("__at", value).alias("__values"), reason.alias("reason"), "line")
+    return rows.select("export_id", *[F.get("__values", F.lit(i)).alias(c) for i, c in enumerate(columns)], "reason", "line")

@@ -22,8 +22,11 @@ from adreach.session import cut_lineage
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, line_no, line) for every line of the text files under ``path``."""
-    tagged = cut_lineage(spark.read.text(path).select(
+    """(file_path, line_no, line) for every line of the text files under ``path``.
+
+    Only a line feed ends a line; a carriage return stays in the text.
+    """
+    tagged = cut_lineage(spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("__block"),
@@ -62,3 +65,9 @@ def export_lines_from_files(spark: SparkSession, path: str, exports: DataFrame)
     if unknown:
         raise ValueError(f"files without a registration, such as {unknown}")
     return named.join(registered, "__name").select("export_id", "line_no", "line")
+
+
+def numbered_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(export_id, line_no, line) of text files kept in one folder ``export_id=<id>`` per export."""
+    export_id = F.regexp_extract("file_path", r"/export_id=(-?\d+)/", 1).cast("bigint")
+    return read_numbered_lines(spark, path).select(export_id.alias("export_id"), "line_no", "line")

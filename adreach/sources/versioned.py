@@ -50,10 +50,15 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _commit(spark, table, _next_seq(spark, table), None, path)
+    commit_version(spark, table, path)
     return path
 
 
+def commit_version(spark: SparkSession, table: str, path: str) -> None:
+    """Make an already written folder the table's current version."""
+    _commit(spark, table, _next_seq(spark, table), None, path)
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     row = commits(spark, table).orderBy(F.col("seq").desc()).first()
     return None if row is None else row["path"]

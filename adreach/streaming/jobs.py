@@ -67,11 +67,7 @@ def read_monthly_report(spark: SparkSession, table: str) -> DataFrame:
 # -- raw export ingest ------------------------------------------------------
 
 def _ingest_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
-    classified = raw.classify_lines(batch)
-    outcome = F.when(F.col("reason").isNull(), F.lit("delivery")).otherwise(F.lit("quarantine"))
-    return classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).withColumn(
-        "outcome", outcome
-    )
+    return raw.with_outcome(batch)
 
 
 def export_ingest(lines_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

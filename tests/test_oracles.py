@@ -10,6 +10,8 @@ from tests.oracle import assert_same
 CASES = {
     "monthly_snapshot_report": (reports.monthly_snapshot_report, reports.MONTHLY_SNAPSHOT_SQL),
     "lifetime_snapshot_report": (reports.lifetime_snapshot_report, reports.LIFETIME_SNAPSHOT_SQL),
+    "report_tsv_output": (reports.report_tsv_output, reports.REPORT_TSV_OUTPUT_SQL),
+    "market_name_repair": (reports.market_name_repair, reports.MARKET_NAME_REPAIR_SQL),
     "market_split_totals": (reports.market_split_totals, reports.MARKET_SPLIT_TOTALS_SQL),
     "market_split_ratios": (reports.market_split_ratios, reports.MARKET_SPLIT_RATIOS_SQL),
     "campaign_market_split": (reports.campaign_market_split, reports.CAMPAIGN_MARKET_SPLIT_SQL),
