@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.llm import decontamination, jobs, languages, near_duplicates, quality
+from adreach.llm import decontamination, jobs, languages, merge_tree, near_duplicates, quality
 from adreach.operators.joins import drop_listed
 from adreach.session import fresh_dir
 from adreach.sources.tables import read_table
@@ -46,8 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode what is left: token count and digests of every document."""
-    return jobs.token_digests(docs)
+    """Encode what is left: the token ids of every document."""
+    ids = merge_tree.with_token_ids(docs.select("doc_id", "text"), jobs.tokenizer_path("word_bpe_49k.json"))
+    return ids.select("doc_id", "token_ids")
 
 
 STAGES = [

@@ -1,6 +1,8 @@
 import corpus_pipeline
+from adreach.llm.merge_tree import codec
 from adreach.session import cut_lineage
 from adreach.sources.tables import read_table
+from tests.llm.helpers import documents, tokenizer
 
 
 def test_each_stage_filters_and_the_last_encodes(spark, small_dir):
@@ -11,3 +13,9 @@ def test_each_stage_filters_and_the_last_encodes(spark, small_dir):
         assert docs.columns == columns and 0 < docs.count() <= left, name
         left = docs.count()
     assert corpus_pipeline.run(spark, small_dir).count() == left
+
+
+def test_result_holds_the_token_ids(spark):
+    rows = corpus_pipeline.encode(spark, documents(spark, ["The quick brown fox", "jumps"]), "").orderBy("doc_id").collect()
+    tokens = codec(tokenizer("word_bpe_49k.json")).tokens
+    assert ["".join(tokens[i] for i in r["token_ids"]).replace("</w>", " ") for r in rows] == ["the quick brown fox ", "jumps "]
