@@ -45,4 +45,11 @@ PAGES = (
     """<html><body><div><a href=/>Start</a></div><article><h1 data-main>Late trains</h1><p data-main>Trains on the coast line run an
     hour late.</p><p data-main>Take the b""",
     """<article><p data-main>Snow.</p></article>""",
+    # A page that lies in one form, and a layout whose wrapper is named after its sidebar.
+    """<html><body class="has-menu"><form id="aspnetForm"><div class="menu"><a href=/>Start</a></div><div id="content"><h1 data-main>Opening
+    hours</h1><p data-main>The office is open from Monday to Friday between nine and four, and closed on public holidays.</p></div>
+    <div id="footer">Office of an example town, all rights reserved</div></form></body></html>""",
+    """<html><body><div class="with-sidebar"><article><h1 data-main>Ferry timetable</h1><p data-main>From May on the ferry crosses
+    the lake every hour, and twice an hour on Sundays.</p></article><div class="sidebar"><p>Subscribe to our weekly letter to read about
+    offers on the lake.</p></div></div></body></html>""",
 )

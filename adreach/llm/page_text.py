@@ -37,6 +37,8 @@ BESIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog disqus "
     "footer form header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Names that only a part beside the main text has, never a wrapper around it.
+APART_WORDS = frozenset("comment comments disqus newsletter related replies respond".split())
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
 
 
@@ -52,18 +54,69 @@ class Block:
     tag: str
 
 
-def holder_kind(tag: str, attributes: str, beside: bool, within: bool) -> tuple[bool, bool]:
-    """Whether text in this element is beside the main part, or within it, given its parent."""
+@dataclass
+class Holder:
+    """An element that holds blocks: whether its tag or names put it beside the main part, or make it the main part.
+
+    ``layout`` marks those beside it only by a form tag or a layout name, which may also stand on a wrapper of the whole page.
+    """
+
+    tag: str
+    parent: int
+    beside: bool = False
+    layout: bool = False
+    main: bool = False
+    within: bool = False
+    words: int = 0
+
+
+def holder(tag: str, attributes: str, parent: int, within: bool) -> Holder:
+    """The holder that an opening tag starts, given whether its parent is within the main part."""
     named = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else set()
-    inner = tag in ("article", "main") or bool(named & MAIN_WORDS)
-    outer = bool(named & BESIDE_WORDS) and not named & MAIN_WORDS or tag in BESIDE_TAGS and not (tag == "header" and within)
-    return beside or outer, within or inner
+    if tag in ("html", "body"):
+        return Holder(tag, parent, within=within)
+    apart = bool(named & APART_WORDS)
+    part = tag in ("article", "main")
+    main = part or bool(named & MAIN_WORDS)
+    by_name = bool(named & BESIDE_WORDS) and not named & MAIN_WORDS and (apart or not part)
+    by_tag = tag in BESIDE_TAGS and not (tag == "header" and within)
+    return Holder(tag, parent, by_name or by_tag, not apart and (tag == "form" or not by_tag),
+                  main and not named & BESIDE_WORDS or part and not apart, within or main)
+
+
+def sides(holders: list[Holder]) -> list[bool]:
+    """Whether each holder lies beside the main part.
+
+    A form or a layout name around the main part itself, or around most of a
+    page that has no other main part, is a wrapper and puts nothing aside.
+    """
+    words = [h.words for h in holders]
+    for i in range(len(holders) - 1, 0, -1):
+        words[holders[i].parent] += words[i]
+    # Per holder: 0 free, 1 beside by layout only, 2 beside for certain.
+    state = [0] * len(holders)
+    for i, h in enumerate(holders[1:], 1):
+        state[i] = max(state[h.parent], (1 if h.layout else 2) if h.beside else 0)
+    mains = [i for i, h in enumerate(holders) if h.main and state[i] < 2 and words[i]]
+    around: set[int] = set()
+    if not any(state[i] == 0 for i in mains):
+        at = max(mains, key=lambda i: (holders[i].tag in ("article", "main"), words[i]), default=0)
+        if holders[at].tag in ("article", "main"):
+            while at:
+                around.add(at)
+                at = holders[at].parent
+        around |= {i for i, n in enumerate(words) if 2 * n > words[0]}
+    out = [False] * len(holders)
+    for i, h in enumerate(holders[1:], 1):
+        out[i] = out[h.parent] or h.beside and not (h.layout and i in around)
+    return out
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order; empty ones are left out."""
     out: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    holders, places = [Holder("", 0)], []
+    stack = [0]
     pieces: list[str] = []
     linked, in_link, opened = 0, 0, ""
 
@@ -71,8 +124,10 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         words = unescape("".join(pieces)).split() if pieces else []
         if words:
-            _, beside, within = stack[-1]
-            out.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), beside, within, opened))
+            inside = holders[stack[-1]]
+            inside.words += max(0, len(words) - linked)
+            places.append(stack[-1])
+            out.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), False, inside.within, opened))
         pieces.clear()
         linked = 0
 
@@ -98,13 +153,17 @@ def blocks(html: str) -> list[Block]:
             if name in HOLDERS:
                 in_link = 0
                 if not found[2]:
-                    stack.append((name, *holder_kind(name, found[4], *stack[-1][1:])))
+                    holders.append(holder(name, found[4], stack[-1], holders[stack[-1]].within))
+                    stack.append(len(holders) - 1)
                 else:
-                    depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0)
+                    depth = next((d for d in range(len(stack) - 1, 0, -1) if holders[stack[d]].tag == name), 0)
                     if depth:
                         del stack[depth:]
     take(html[at:])
     close()
+    beside = sides(holders)
+    for block, place in zip(out, places):
+        block.beside = beside[place]
     return out
 
 

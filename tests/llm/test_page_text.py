@@ -18,6 +18,23 @@ def test_page_without_names():
     assert main_text(f"<p><a href=1>Home</a></p><p>{text}</p><p>{text}</p><p><a href=2>Next</a></p>") == f"{text}\n{text}"
 
 
+def test_wrappers_do_not_hide_the_article():
+    body = PAGE[PAGE.index("<header>"):]
+    text = main_text(PAGE)
+    for start in ('<body class="has-sidebar">', "<body><form runat=server>", '<body><div class="with-menu">',
+                  '<body><form><div class="page no-sidebar">'):
+        assert main_text(start + body.replace("<form>", "<div class=search>").replace("</form>", "</div>")) == text, start
+
+
+def test_parts_beside_an_article_stay_out():
+    # Made-up side parts whose inner elements carry the names of main parts.
+    article = "<article><p>The path follows the stream for an hour and then climbs through the wood.</p></article>"
+    aside = "<p>Some more words about walking that fill the space beside the article and are not part of it.</p>"
+    for side in ("<aside><div class=content>{}</div></aside>", "<div class=sidebar><div class=text>{}</div></div>",
+                 "<div class=comments><article class=comment-body>{}</article></div>"):
+        assert main_text(f"<body>{article}{side.format(aside)}</body>") == article[12:-14], side
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "<p", "<div class='x", "<script>", "&amp;", "<p>" * 3000 + PAGE, PAGE[:300], "<article>" + "word " * 50_000]
     df = documents(spark, pages, "main_text url").withColumnRenamed("text", "html")
