@@ -21,14 +21,18 @@ from adreach.llm.labelled_pages import PAGES
 from adreach.llm.texts import with_text_columns
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|textarea|select|option|button|iframe|object|svg|math|canvas"
-TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
+HIDDEN = "script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas"
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split())
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+# Drawings may close themselves; an option ends where the next one, its list or any block starts or ends.
+TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>\"'/]|\"[^\"]*\"|'[^']*'|/(?!>))*+/>"
+    rf"|<option\b{ATTRIBUTES}>.*?(?=</?(?:option|optgroup|select|datalist|{'|'.join(sorted(BLOCKS))})\b|\Z)"
+    rf"|<({HIDDEN})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})>|</?[a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
 HOLDERS = frozenset("article aside body details dialog div dl fieldset figure footer form header html main menu nav ol "
                     "section table td ul".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

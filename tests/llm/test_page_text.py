@@ -35,6 +35,14 @@ def test_parts_beside_an_article_stay_out():
         assert main_text(f"<body>{article}{side.format(aside)}</body>") == article[12:-14], side
 
 
+def test_elements_without_an_end_tag_hide_only_themselves():
+    text = main_text(PAGE)
+    for part in ("<datalist id=x><option value=a>Alpha<option value=b>Beta</datalist>", "<datalist><option value=a><option value=b></datalist>",
+                 '<svg class="icon"/>', "<math />", "<select><option>One<option>Two</select>", "<svg viewBox='0 0 1 1'><path d=''/><text>No</text></svg>"):
+        assert main_text(PAGE.replace("<article>", f"<div class=search>{part}</div><article>")) == text, part
+        assert main_text(PAGE.replace("Second ", f"Second {part}")) == text, part
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "<p", "<div class='x", "<script>", "&amp;", "<p>" * 3000 + PAGE, PAGE[:300], "<article>" + "word " * 50_000]
     df = documents(spark, pages, "main_text url").withColumnRenamed("text", "html")
