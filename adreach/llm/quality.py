@@ -32,8 +32,13 @@ RULES = (
     ("repeated_lines", "n_dup_lines > 0.3 * n_lines", "false"),
     ("word_length", "word_chars not between 3 * n_words and 12 * n_words", "false"),
 )
-# Letters with at most one mark after them.
-PLAIN_WORD = r"^\p{L}+[.,;:?!]?$"
+# Letters with their combining marks, and numbers; between and after them single
+# punctuation marks, apostrophes or hyphens, and quotes or brackets around them.
+# A quote, dash or stop may also stand alone, as French sets them.
+QUOTES = r"[\p{Ps}\p{Pe}\p{Pi}\p{Pf}\"'`]{0,2}+"
+STOPS = r"(?:\.\.\.|[.,;:?!/\p{Pd}\u2026\u00b7\u3001\u3002\uff0c\uff1a\uff1b\uff1f\uff01\u060c\u061b\u061f\u06d4\u0964\u0965])?+"
+PLAIN_WORD = (rf"^[\p{{Pi}}\p{{Pf}}\p{{Pd}};:?!]$|^{QUOTES}[\u00bf\u00a1]?+(?:[+\u2212\p{{Pd}}]?+\p{{Sc}}?+(?=\p{{N}}))?+"
+              rf"(?:[\p{{L}}\p{{M}}\p{{N}}\u200c\u200d]++(?:(?<=\p{{N}})[%\u00b0])?+{QUOTES}{STOPS}{QUOTES})++\p{{Sc}}?+$")
 
 
 def repeated_window_words(words: Column) -> Column:

@@ -29,6 +29,14 @@ def test_votes_part_made_up_junk_from_prose(spark):
     assert kept == set(range(len(prose)))
 
 
+def test_plain_words_of_any_script_and_with_figures(spark):
+    plain = ["नदी के किनारे गाँव था।", "l'e\u0301te\u0301 « pre\u0300s » c'est-a\u0300-dire", "(12.5% of $3,400), 1999-2004 the \"best result\" so…", "தமிழ் மொழி", "don’t well-known."]
+    junk = ["word*** to%%% the&&& | ### NO!!", "a_b = {x} <b>"]
+    rows = text_measures(documents(spark, plain + junk)).orderBy("doc_id").collect()
+    assert all(r["n_plain_words"] == r["n_words"] for r in rows[:len(plain)])
+    assert [r["n_plain_words"] for r in rows[len(plain):]] == [0, 1]
+
+
 def test_empty_table(spark):
     measured = text_measures(documents(spark, []))
     assert with_verdict(measured, fit_votes(measured)).count() == 0
