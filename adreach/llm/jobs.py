@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adreach.llm import (
     chat, decontamination, languages, merge_tree, near_duplicates, page_text, quality, shards, token_files, toxicity,
 )
-from adreach.llm.texts import bounded_sample, with_text_columns
+from adreach.llm.texts import bounded_sample, value_counts, with_text_columns
 from adreach.operators.joins import bounded_broadcast
 from adreach.session import cut_lineage, fresh_dir
 from adreach.sources.tables import read_table
@@ -110,8 +110,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    chosen = bounded_sample(labels.where(~held_out & F.col("toxic").isin(0, 1)), toxicity.TRAINING_DOCS, "doc_id")
-    model = toxicity.fit_toxicity(docs.join(bounded_broadcast(chosen), "doc_id"))
+    known = labels.where(~held_out & F.col("toxic").isin(0, 1))
+    counts = value_counts(known, "toxic")
+    chosen = bounded_sample(known, toxicity.TRAINING_DOCS, "toxic", counts, "doc_id")
+    model = toxicity.fit_toxicity(docs.join(bounded_broadcast(chosen), "doc_id"), counts=counts)
     found = toxicity.with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

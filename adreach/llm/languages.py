@@ -7,6 +7,7 @@ best path over a text's words pays a penalty for every change of language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.llm.texts import PerWord, bounded_sample, split_texts, with_text_columns
+from adreach.llm.texts import PerWord, bounded_sample, slices, split_texts, value_counts, with_text_columns
 
 # First code points of runs of one script; letters outside the named scripts are "other".
 SCRIPT_STARTS = (
@@ -27,9 +28,10 @@ SCRIPT_STARTS = (
 )
 SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
 TRIGRAMS = 1 << 18
+# Training texts of each language.
 TRAINING_DOCS = 4_000
-# Distinct words of the training texts that are turned to letters together.
-WORDS_AT_ONCE = 50_000
+# Bytes of training text that are turned to letters together.
+TRAINING_SLICE = 1 << 20
 SWITCH_PENALTY = 12.0
 # A script counts as a language's own from this share of its letters.
 SCRIPT_SHARE = 0.01
@@ -81,25 +83,35 @@ class LanguageModel:
         return [data[i:i + size] for i in range(0, len(data), size)]
 
 
+def letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of every trigram slot, and after those of every script, in texts of each language."""
+    for batch in batches:
+        for start, stop in slices(batch["text"], TRAINING_SLICE):
+            langs, texts = batch["lang"].slice(start, stop - start), batch["text"].slice(start, stop - start)
+            for name in pc.unique(langs):
+                words = pc.split_pattern_regex(texts.filter(pc.equal(langs, name)), r"[ \t-\r]+").flatten().value_counts()
+                points, letter, script, starts = letters_of(words.field("values").to_pylist())
+                times = np.repeat(words.field("counts").to_numpy(), np.diff(np.append(starts, len(points)))) * letter
+                seen = np.bincount(np.append(trigrams(points), TRIGRAMS + script), np.append(times, times))
+                slots = np.flatnonzero(seen)
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(slots), pa.string()), pa.array(slots.astype(np.int32)),
+                                                  pa.array(seen[slots].astype(np.int64))], names=["lang", "slot", "n"])
+
+
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id",
                   training_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Learn trigram models from about ``training_docs`` labelled texts; rows without a label or text are not used."""
+    """Learn trigram models from about ``training_docs`` texts of each language; rows without a label or text are not used."""
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key")).where(
         "lang is not null and text is not null")
-    counts = (bounded_sample(known, training_docs, "key")
-              .select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
-              .groupBy("lang", "word").agg(F.count("*").alias("n")).toArrow())
+    counts = (bounded_sample(known, training_docs, "lang", value_counts(known, "lang"), "key").select("lang", "text")
+              .mapInArrow(letter_counts, "lang string, slot int, n long")
+              .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow())
     names = tuple(sorted(pc.unique(counts["lang"]).to_pylist()))
-    seen = np.zeros((TRIGRAMS, len(names)), np.float64)
-    used = np.zeros((len(names), len(SCRIPTS)))
+    seen = np.zeros((TRIGRAMS + len(SCRIPTS), len(names)), np.float64)
     for i, name in enumerate(names):
         own = counts.filter(pc.equal(counts["lang"], name))
-        for begin in range(0, len(own), WORDS_AT_ONCE):
-            part = own.slice(begin, WORDS_AT_ONCE)
-            points, letter, script, starts = letters_of(part["word"].to_pylist())
-            times = np.repeat(part["n"].to_numpy(), np.diff(np.append(starts, len(points)))) * letter
-            seen[:, i] += np.bincount(trigrams(points), times, TRIGRAMS)
-            used[i] += np.bincount(script, times, len(SCRIPTS))
+        seen[own["slot"].to_numpy(), i] = own["n"].to_numpy()
+    seen, used = seen[:TRIGRAMS], seen[TRIGRAMS:].T
     logs = np.log((seen + 0.02) / (seen.sum(0) + 0.02 * 20_000)) if names else seen
     return LanguageModel(names, logs.astype(np.float32), used >= SCRIPT_SHARE * np.maximum(used.sum(1, keepdims=True), 1))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -121,11 +123,17 @@ def spread(values: list[bytes], split: SplitTexts, dtype: str) -> tuple[np.ndarr
     return taken.flatten().to_numpy(), (offsets - offsets[0])[split.starts]
 
 
-def bounded_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
-    """About ``rows`` rows of ``df`` (all, if it has no more), chosen by a hash of ``key``.
+def value_counts(df: DataFrame, column: str) -> dict:
+    """How many rows of ``df`` have each value of ``column``, a label with few values."""
+    return {r[0]: r[1] for r in df.groupBy(column).agg(F.count("*")).collect()}
 
-    The same rows are chosen in every run; no task ever holds more than its share.
+
+def bounded_sample(df: DataFrame, rows: int, label: str, counts: dict, *key: str) -> DataFrame:
+    """About ``rows`` rows of each value of ``label`` (all, if it has no more), chosen by a hash of ``key``.
+
+    ``counts`` holds the number of rows of each value. The same rows are chosen
+    in every run; no task ever holds more than its share.
     """
-    held = df.count()
-    share = min(1.0, rows / max(held, 1))
-    return df if share == 1.0 else df.where(F.pmod(F.xxhash64(*key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.pmod(F.xxhash64(*key, F.lit("sample")), F.lit(1 << 52))
+    above = [(F.col(label) == value) & (place >= int((1 << 52) * rows / n)) for value, n in counts.items() if n > rows]
+    return df.where(~reduce(or_, above)) if above else df

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.llm.texts import PerWord, SplitTexts, bounded_sample, slices, split_texts, with_text_columns
+from adreach.llm.texts import PerWord, SplitTexts, bounded_sample, slices, split_texts, value_counts, with_text_columns
 
+# Training texts of each label.
 TRAINING_DOCS = 4_000
 # Distinct words whose inputs are worked out together.
 WORDS_AT_ONCE = 50_000
@@ -184,8 +185,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                 training_docs: int = TRAINING_DOCS, rounds: int = 6) -> ToxicityModel:
-    """Train on about ``training_docs`` labelled texts, whole.
+                 training_docs: int = TRAINING_DOCS, rounds: int = 6, counts: dict | None = None) -> ToxicityModel:
+    """Train on about ``training_docs`` texts of each label, whole.
+
+    ``counts`` holds how many texts had each label before any were left out
+    (by default, those of ``labelled``); scores are set to that share of toxic texts.
 
     In every round each text is represented by its window that looks most
     toxic: that is the one that decides its score. Rows without a text or label
@@ -193,7 +197,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key")).where(
         "text is not null and label in (0, 1)")
-    table = bounded_sample(rows, training_docs, "key").select("text", "label").toArrow()
+    present = value_counts(rows, "label")
+    counts = counts or present
+    table = bounded_sample(rows, training_docs, "label", present, "key").select("text", "label").toArrow()
     texts, labels = pa.concat_arrays([*table["text"].chunks, pa.array([], table["text"].type)]), table["label"].to_numpy()
     odds = WordOdds(np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32), int(labels.sum()), int((1 - labels).sum()))
     for begin, end in slices(texts, 1 << 20):
@@ -230,6 +236,8 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                     square += 0.001 * (g * g - square)
                     network.weights[k] -= np.float32(0.01) * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
         score = window_odds(network, inputs, split)[0]
+    if odds.n_toxic and odds.n_clean:
+        network.weights["bias"] += np.float32(np.log(counts[1] / counts[0]) - np.log(odds.n_toxic / odds.n_clean))
     return ToxicityModel(odds, network)
 
 

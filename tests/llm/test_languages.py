@@ -18,6 +18,14 @@ def test_mixed_text_is_cut_where_the_language_changes(spark):
     assert [s["lang"] for s in row["lang_spans"]] == ["en", "de"] and abs(row["lang_spans"][0]["stop"] - 13) <= 1
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(i, f"the house is by the water and tree {i}", "en") for i in range(3000)] + [(3000, "das haus steht nicht bei dem wasser", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, training_docs=20)
+    assert model.names == ("de", "en")
+    assert with_languages(docs.where("doc_id = 3000"), model).first()["lang_pred"] == "de"
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "some words", "en"), (2, None, "de"), (3, "x", None)], "doc_id long, text string, lang string")
     for model in (fit_languages(docs), fit_languages(docs.limit(0))):
