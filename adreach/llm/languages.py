@@ -62,14 +62,18 @@ def trigrams(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-likelihood of every trigram slot under each language, and the scripts each one uses."""
+    """Log-likelihood of every trigram slot under each language, and the scripts each one uses.
+
+    ``usual`` is the mean log-likelihood of a letter in the language's own training texts.
+    """
 
     names: tuple[str, ...]
     logs: np.ndarray
     scripts: np.ndarray
+    usual: np.ndarray
 
     def word_scores(self, words: list[str]) -> list[bytes]:
-        """Per word, its score under each language and its number of letters, as 32-bit floats."""
+        """Per word, as 32-bit floats: its score under each language against the best one, letters, and the best log-likelihood."""
         points, letter, script, starts = letters_of(words)
         counts = np.add.reduceat(letter.astype(np.float32), starts)
         scores = np.add.reduceat(np.where(letter[:, None], self.logs[trigrams(points)], 0), starts, axis=0)
@@ -77,8 +81,9 @@ class LanguageModel:
         np.add.at(own, (np.repeat(np.arange(len(words)), np.diff(np.append(starts, len(points)))), script), letter)
         fits = self.scripts[:, own.argmax(1)].T
         fits |= ~fits.any(1, keepdims=True)
-        scores = np.where(fits, scores - scores.max(1, keepdims=True), -1e4)
-        rows = np.column_stack([np.where(counts[:, None] > 0, scores, 0), counts]).astype(np.float32)
+        best = scores.max(1, keepdims=True)
+        scores = np.where(fits, scores - best, -1e4)
+        rows = np.column_stack([np.where(counts[:, None] > 0, scores, 0), counts, best]).astype(np.float32)
         data, size = rows.tobytes(), 4 * rows.shape[1]
         return [data[i:i + size] for i in range(0, len(data), size)]
 
@@ -106,6 +111,11 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", key:
     counts = (bounded_sample(known, training_docs, "lang", value_counts(known, "lang"), "key").select("lang", "text")
               .mapInArrow(letter_counts, "lang string, slot int, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow())
+    return language_model(counts)
+
+
+def language_model(counts: pa.Table) -> LanguageModel:
+    """The model of the summed ``letter_counts``."""
     names = tuple(sorted(pc.unique(counts["lang"]).to_pylist()))
     seen = np.zeros((TRIGRAMS + len(SCRIPTS), len(names)), np.float64)
     for i, name in enumerate(names):
@@ -113,7 +123,8 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", key:
         seen[own["slot"].to_numpy(), i] = own["n"].to_numpy()
     seen, used = seen[:TRIGRAMS], seen[TRIGRAMS:].T
     logs = np.log((seen + 0.02) / (seen.sum(0) + 0.02 * 20_000)) if names else seen
-    return LanguageModel(names, logs.astype(np.float32), used >= SCRIPT_SHARE * np.maximum(used.sum(1, keepdims=True), 1))
+    usual = (seen * logs).sum(0) / np.maximum(seen.sum(0), 1)
+    return LanguageModel(names, logs.astype(np.float32), used >= SCRIPT_SHARE * np.maximum(used.sum(1, keepdims=True), 1), usual)
 
 
 def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.ndarray:
@@ -145,13 +156,15 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.nda
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``lang_spans``.
+    """``docs`` with ``lang_pred``, ``score``, ``likeness`` and ``lang_spans``.
 
     ``lang_spans`` lists runs of words (cut at spaces) of one language, as
     (start, stop, lang); ``lang_pred`` is the language with most letters and
-    ``score`` its share of the text's letters. A text that is null or has no
-    letters is ``und`` with score 0 and no spans, as is every text when the
-    model has learned no language.
+    ``score`` its share of the text's letters. ``likeness`` is the mean
+    log-likelihood of a letter under the languages found, less the usual one of
+    their training texts: near 0 for a known language, far below for others.
+    A text that is null or has no letters is ``und`` with score and likeness 0
+    and no spans, as is every text when the model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -164,14 +177,16 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text", pe
             split = split_texts(texts)
             size = len(model.names)
             if known is None:
-                return [["und"] * len(texts), [0.0] * len(texts), pa.array([[]] * len(texts), SPANS)]
-            table = np.frombuffer(b"".join(known(split.words)), np.float32).reshape(-1, size + 1)
+                return [["und"] * len(texts), [0.0] * len(texts), [0.0] * len(texts), pa.array([[]] * len(texts), SPANS)]
+            table = np.frombuffer(b"".join(known(split.words)), np.float32).reshape(-1, size + 2)
             rows = table[split.codes]
             path = best_paths(rows[:, :size], split.starts, penalty)
             doc = np.repeat(np.arange(len(texts)), np.diff(split.starts))
             letters = np.bincount(doc * size + path, rows[:, size], len(texts) * size).reshape(-1, size)
             total, top = letters.sum(1), letters.argmax(1)
             score = letters.max(1) / np.maximum(total, 1)
+            found = rows[np.arange(len(rows)), path] + rows[:, size + 1]
+            likeness = (np.bincount(doc, found, len(texts)) - letters @ model.usual) / np.maximum(total, 1)
             edge = np.flatnonzero(np.append(True, (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])))
             edge = edge[total[doc[edge]] > 0]
             start = edge - split.starts[doc[edge]]
@@ -181,12 +196,12 @@ def with_languages(docs: DataFrame, model: LanguageModel, text: str = "text", pe
             spans = pa.StructArray.from_arrays(
                 [pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(names[path[edge]], pa.string())],
                 names=["start", "stop", "lang"])
-            return [pa.array(names[np.where(total > 0, top, size)], pa.string()), score,
+            return [pa.array(names[np.where(total > 0, top, size)], pa.string()), score, likeness,
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)]
 
         return run
 
-    return with_text_columns(docs, text, make, "lang_pred string, score double, "
+    return with_text_columns(docs, text, make, "lang_pred string, score double, likeness double, "
                                                "lang_spans array<struct<start:int,stop:int,lang:string>>", SLICE)
 
 

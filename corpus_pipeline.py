@@ -17,7 +17,10 @@ from adreach.session import fresh_dir
 from adreach.sources.tables import read_table
 
 # A document stays if one language has at least this share of its letters.
-MAIN_LANGUAGE_SHARE = 0.3
+MAIN_LANGUAGE_SHARE = 0.5
+# A letter's mean log-likelihood may lie this far below the usual one of its language.
+# Learned languages stay near 0; texts in one that was never learned fall 3 to 8 below.
+LEAST_LIKENESS = -2.0
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,10 +30,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language has three tenths of the letters."""
+    """Drop documents without letters, without a language of half the letters, or in a language never learned."""
     rows = docs.select(F.struct("*").alias("__row"), "text")
     found = languages.with_languages(rows, languages.fit_languages(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE_SHARE)).select("__row.*")
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MAIN_LANGUAGE_SHARE)
+                       & (F.col("likeness") >= LEAST_LIKENESS)).select("__row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

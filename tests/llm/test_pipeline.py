@@ -19,3 +19,14 @@ def test_result_holds_the_token_ids(spark):
     rows = corpus_pipeline.encode(spark, documents(spark, ["The quick brown fox", "jumps"]), "").orderBy("doc_id").collect()
     tokens = codec(tokenizer("word_bpe_49k.json")).tokens
     assert ["".join(tokens[i] for i in r["token_ids"]).replace("</w>", " ") for r in rows] == ["the quick brown fox ", "jumps "]
+
+
+def test_texts_of_unknown_or_no_main_language_are_dropped(spark):
+    # Made-up sentences; the Finnish one has no label, so its language is never learned.
+    en = "the house is by the water and the trees are green with rain while people walk along the river"
+    de = "das haus steht nicht bei dem wasser und der baum ist schön wenn die leute durch den wald gehen"
+    fr = "la maison est près de la rivière et les arbres sont verts quand les gens marchent dans la forêt"
+    fi = "talo seisoo järven rannalla ja puut ovat vihreitä kun ihmiset kävelevät metsän läpi kotiin"
+    docs = spark.createDataFrame([(1, en, "en"), (2, de, "de"), (3, fr, "fr"), (4, fi, None), (5, f"{en} {de} {fr}", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_language(spark, docs, "").collect()} == {1, 2, 3}
