@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreach.llm import decontamination, jobs, languages, merge_tree, near_duplicates, quality
-from adreach.operators.joins import drop_listed
-from adreach.session import fresh_dir
+from adreach.operators.joins import drop_listed, keep_listed
+from adreach.session import cut_lineage, fresh_dir
 from adreach.sources.tables import read_table
 
 # A document stays if one language has at least this share of its letters.
@@ -37,8 +37,19 @@ def keep_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
                        & (F.col("likeness") >= LEAST_LIKENESS)).select("__row.*")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep the least row of every doc_id; rows without an id all stay."""
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    least = keep_listed(docs, "doc_id", repeated).groupBy("doc_id").agg(F.min(F.struct("*")).alias("__row"))
+    return drop_listed(docs, "doc_id", repeated).unionByName(least.select("__row.*"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near-duplicates."""
+    """Keep the document with the smallest id of every class of near-duplicates, and one row of every id.
+
+    Rows without an id cannot be told apart by it: they are not compared and all stay.
+    """
+    docs = one_row_per_id(docs)
     classes = near_duplicates.near_duplicate_classes(docs)
     return drop_listed(docs, "doc_id", classes.where("doc_id <> class_id").select("doc_id"))
 

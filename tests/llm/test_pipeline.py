@@ -30,3 +30,11 @@ def test_texts_of_unknown_or_no_main_language_are_dropped(spark):
     docs = spark.createDataFrame([(1, en, "en"), (2, de, "de"), (3, fr, "fr"), (4, fi, None), (5, f"{en} {de} {fr}", None)],
                                  "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_one_language(spark, docs, "").collect()} == {1, 2, 3}
+
+
+def test_rows_loaded_twice_stay_once(spark):
+    texts = ["one two three four five six seven", "the path follows the stream for an hour"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (None, texts[1]), (None, texts[1])],
+                                 "doc_id long, text string")
+    kept = [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [1, 3, None, None]
