@@ -22,6 +22,8 @@ from adreach.llm.texts import PerWord, SplitTexts, bounded_sample, slices, split
 TRAINING_DOCS = 4_000
 # Distinct words whose inputs are worked out together.
 WORDS_AT_ONCE = 50_000
+# Words end at any white space.
+SPACES = r"[\t-\r\x{85}\pZ]+"
 WINDOW, STRIDE = 48, 24
 STATES = 8
 INPUTS = 4
@@ -203,13 +205,13 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     texts, labels = pa.concat_arrays([*table["text"].chunks, pa.array([], table["text"].type)]), table["label"].to_numpy()
     odds = WordOdds(np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32), int(labels.sum()), int((1 - labels).sum()))
     for begin, end in slices(texts, 1 << 20):
-        part = split_texts(texts.slice(begin, end - begin))
+        part = split_texts(texts.slice(begin, end - begin), SPACES, regex=True)
         own, runs, run_starts = slot_runs(part.words)
         for i, y in enumerate(labels[begin:end]):
             used = np.unique(part.codes[part.starts[i]:part.starts[i + 1]])
             found = [own[used], *(runs[run_starts[c]:run_starts[c + 1]] for c in used)]
             (odds.toxic if y else odds.clean)[np.unique(np.concatenate(found))] += 1
-    split = split_texts(texts)
+    split = split_texts(texts, SPACES, regex=True)
     network, draw = Network(), np.random.default_rng(11)
     # A text's own label is left out of the odds that the network learns from.
     inputs = np.concatenate([np.zeros((0, INPUTS), np.float32), *(
@@ -250,7 +252,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         known = PerWord(lambda words: [x.tobytes() for x in model.odds.inputs(words)])
 
         def run(texts: pa.Array) -> list:
-            split = split_texts(texts)
+            split = split_texts(texts, SPACES, regex=True)
             inputs = np.frombuffer(b"".join(known(split.words)), np.float32).reshape(-1, INPUTS)
             odds, (_, _, text_of) = window_odds(model.network, inputs, split)
             top = np.full(len(texts), -np.inf)

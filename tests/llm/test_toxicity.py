@@ -37,8 +37,10 @@ def test_learns_made_up_rude_words_and_scores_odd_rows(spark):
     rows = spark.createDataFrame([(i, " ".join(t), int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
     model = fit_toxicity(rows)
     seen = [" ".join(plain(500) + ["grumboz"] + plain(500)), " ".join(plain(1000)), *ODD_TEXTS]
+    seen += [seen[0].replace(" ", "\n"), seen[0].replace(" ", "\t")]
     scores = {r["doc_id"]: r["toxicity"] for r in with_toxicity(documents(spark, seen, "toxicity"), model).collect()}
     assert scores[0] > 0.5 > scores[1] and len(scores) == len(seen)
+    assert abs(scores[len(seen) - 1] - scores[0]) < 1e-6 and abs(scores[len(seen) - 2] - scores[0]) < 1e-6
     assert scores[3] == scores[4] == scores[5] == 0.0
 
 
