@@ -1,8 +1,8 @@
 """The text jobs over a data folder: each applies one operator to a whole table.
 
 A data folder holds ``documents`` (doc_id, text, ...), ``benchmark`` (item_id,
-text), ``labels`` (doc_id, toxic, ...), ``pages`` (page_id, url, html) and
-``conversations`` (conv_id, turn, role, text).
+text), ``labels`` (doc_id, toxic, ...), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreach.llm import (
-    chat, decontamination, languages, merge_tree, near_duplicates, page_text, quality, shards, token_files, toxicity,
+    chat, decontamination, languages, merge_tree, near_duplicates, page_text, quality, shards, token_files, top_matches, toxicity,
+    whitening,
 )
 from adreach.llm.texts import bounded_sample, value_counts, with_text_columns
+from adreach.llm.vectors import whole_vectors
 from adreach.operators.joins import bounded_broadcast
 from adreach.session import cut_lineage, fresh_dir
 from adreach.sources.tables import read_table
@@ -131,3 +133,23 @@ def formatted_conversations(turns: DataFrame, out_dir: str | None = None, tokeni
     turns = turns.select("conv_id", "turn", "role", "text")
     chat.with_turn_tokens(turns, path).drop("role", "text").write.parquet(out)
     return chat.conversation_digests(spark.read.parquet(out), path)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """For each embedding whose id is divisible by ``every``, the ``k`` others with the highest inner products.
+
+    Components are taken in steps of 1/256, so that scores are exact whole numbers.
+    """
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("x")), "x", 256)
+    return top_matches.top_matches(vectors, F.col("id") % every == 0, k).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every embedding on the main components of all distinct embeddings, each scaled to unit variance.
+
+    Entries are taken in steps of 1/64 from a base of a million; the fit counts equal vectors once.
+    """
+    vectors = cut_lineage(whole_vectors(read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.col("embedding").alias("x")), "x", 64, 1_000_000))
+    return whitening.whitened_rows(vectors, whitening.fit_whitening(vectors, "x", components), "vec_id")
