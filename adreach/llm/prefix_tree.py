@@ -12,11 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreach.llm.ordered import PART, laid_out, running
+from adreach.operators.joins import bounded_broadcast
 from adreach.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -83,57 +85,71 @@ def joined_digests(rows: DataFrame) -> DataFrame:
 
 
 def tree_nodes(rows: DataFrame) -> DataFrame:
-    """One row for each node: members, parent, number among its siblings, children and digest of the ids that end there."""
-    node, above = ["depth", *KEYS], ["above_key_a", "above_key_b"]
-    longest = rows.groupBy("conv_id").agg(F.max(F.struct(*node)).alias("last")).select("conv_id", "last.*")
-    groups = cut_lineage(rows.groupBy(*node).agg(
+    """One row for each node: its number, members, parent, place among its siblings, children and digest of the ids that end there.
+
+    Nodes are numbered from 1 without gaps, by smallest member and depth.
+    """
+    key, above, order = ["depth", *KEYS], ["above_key_a", "above_key_b"], ["conv_id", "depth"]
+    groups = rows.groupBy(*key).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("words").alias("words"),
-        *(F.max(a).alias(a) for a in above)))
-    parents = groups.select((F.col("depth") + 1).alias("depth"), *(F.col(k).alias(a) for k, a in zip(KEYS, above)),
-                            F.col("conv_id").alias("parent_conv_id"))
-    # Broad nodes have many children; Spark splits the partition that holds them.
-    placed = groups.join(parents, ["depth", *above], "left")
-    order = ["parent_conv_id", "depth", "conv_id"]
-    numbered = cut_lineage(running(laid_out(placed, *order), order[:2], order[2:], {"sibling": F.lit(1)}).drop(PART))
-    children = numbered.where("depth > 0").groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth")).agg(
-        F.count("*").alias("n_children"))
-    return cut_lineage(numbered.join(children, ["conv_id", "depth"], "left").fillna(0, ["n_children"])
-                       .join(joined_digests(longest), node, "left").drop(*KEYS, *above))
+        *(F.max(a).alias(a) for a in above))
+    numbered = cut_lineage(running(laid_out(groups, *order), [], order, {"node": F.lit(1)}).drop(PART))
+    parents = numbered.select((F.col("depth") + 1).alias("depth"), *(F.col(k).alias(a) for k, a in zip(KEYS, above)),
+                              F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    # A node may have very many children; Spark splits the partition that holds them.
+    placed = laid_out(numbered.join(parents, ["depth", *above], "left"), "parent", "node")
+    siblings = cut_lineage(running(placed, ["parent"], ["node"], {"sibling": F.lit(1)}).drop(PART))
+    children = siblings.where("depth > 0").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    longest = rows.groupBy("conv_id").agg(F.max(F.struct(*key)).alias("last")).select("conv_id", "last.*")
+    return cut_lineage(siblings.join(children, "node", "left").fillna(0, ["n_children"])
+                       .join(joined_digests(longest), key, "left").drop(*KEYS, *above))
 
 
 def tour(nodes: DataFrame) -> DataFrame:
-    """The arcs of the Euler tour as a list: each node's enter and exit arc and the arc that follows.
+    """The Euler tour as a list: ``arc`` and the ``next`` one, null at the end.
 
-    An arc is named by its node (conv_id, depth) and ``leaving``. A node's
-    children follow one another by number, so large families need no sorting here.
+    Node n is entered by arc 2n and left by arc 2n + 1. After entering a node
+    comes its first child, after leaving it its next sibling, if there is one.
     """
-    arc = lambda conv, depth, leaving: F.struct(F.col(conv).alias("conv_id"), depth.alias("depth"), F.lit(leaving).alias("leaving"))
-    depth = F.col("depth")
-    # After entering a node comes its first child, after leaving it its next sibling, if there is one.
+    node, parent = F.col("node"), F.col("parent")
     wanted = nodes.select(F.explode(F.array(
-        F.struct(arc("conv_id", depth, False).alias("arc"), F.col("conv_id").alias("parent_conv_id"), (depth + 1).alias("depth"),
-                 F.lit(1).cast("long").alias("sibling"), arc("conv_id", depth, True).alias("otherwise")),
-        F.struct(arc("conv_id", depth, True).alias("arc"), F.col("parent_conv_id"), depth.alias("depth"),
-                 (F.col("sibling") + 1).alias("sibling"),
-                 F.when(depth > 0, arc("parent_conv_id", depth - 1, True)).alias("otherwise")))).alias("w")).select("w.*")
-    there = nodes.where("depth > 0").select("parent_conv_id", "depth", "sibling", arc("conv_id", depth, False).alias("found"))
-    return wanted.join(there, ["parent_conv_id", "depth", "sibling"], "left").select(
-        "arc", F.coalesce("found", "otherwise").alias("next"))
+        F.struct((2 * node).alias("arc"), node.alias("parent"), F.lit(1).cast("long").alias("sibling"), (2 * node + 1).alias("otherwise")),
+        F.struct((2 * node + 1).alias("arc"), parent, (F.col("sibling") + 1).alias("sibling"), (2 * parent + 1).alias("otherwise")),
+    )).alias("w")).select("w.*")
+    there = nodes.where("depth > 0").select("parent", "sibling", (2 * node).alias("found"))
+    return wanted.join(there, ["parent", "sibling"], "left").select("arc", F.coalesce("found", "otherwise").alias("next"))
+
+
+def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the list from every arc of a part until it leaves the part; ``to_end`` counts the steps."""
+    arcs = pa.Table.from_batches(batches, pa.schema([("arc", pa.int64()), ("next", pa.int64())])).sort_by("arc")
+    arc, ahead = arcs["arc"].to_numpy(), arcs["next"].fill_null(-1).to_numpy().copy()
+    steps = (ahead >= 0).astype(np.int64)
+    while len(inside := np.flatnonzero((ahead >= arc[:1]) & (ahead <= arc[-1:]))):
+        there = ahead[inside] - arc[0]
+        steps[inside] += steps[there]
+        ahead[inside] = ahead[there]
+    yield pa.RecordBatch.from_arrays([pa.array(arc), pa.array(ahead, mask=ahead < 0), pa.array(steps)], ["arc", "next", "to_end"])
 
 
 def list_ranked(arcs: DataFrame) -> DataFrame:
-    """``arc`` and ``to_end``, the number of arcs after it in the list.
+    """``arc`` and ``to_end``, the number of arcs after it in the list. Arcs are numbered without gaps.
 
-    Every round each arc jumps to where its next arc points and adds that
-    distance, so the rounds grow with the logarithm of the list.
+    Each part first follows the list as far as it stays inside the part. Only
+    arcs that another part leads to are left to rank: every round each of them
+    jumps to where its next arc points and adds that distance, so the rounds
+    grow with the logarithm of their number.
     """
-    arcs = cut_lineage(arcs.withColumn("to_end", F.col("next").isNotNull().cast("long")))
-    while not arcs.where("next is not null").isEmpty():
-        ahead = arcs.select(F.col("arc").alias("next"), F.col("next").alias("jump"), F.col("to_end").alias("more"))
-        moved = arcs.where("next is not null").join(ahead, "next").select(
+    parts = cut_lineage(arcs.repartitionByRange("arc").mapInArrow(followed, "arc long, next long, to_end long"))
+    entered = parts.where("next is not null").select(F.col("next").alias("arc")).distinct()
+    ranked = cut_lineage(parts.join(entered, "arc"))
+    while not ranked.where("next is not null").isEmpty():
+        ahead = ranked.select(F.col("arc").alias("next"), F.col("next").alias("jump"), F.col("to_end").alias("more"))
+        moved = ranked.where("next is not null").join(ahead, "next").select(
             "arc", F.col("jump").alias("next"), (F.col("to_end") + F.col("more")).alias("to_end"))
-        arcs = cut_lineage(arcs.where("next is null").unionByName(moved))
-    return arcs.select("arc", "to_end")
+        ranked = cut_lineage(ranked.where("next is null").unionByName(moved))
+    rest = bounded_broadcast(ranked.select(F.col("arc").alias("next"), F.col("to_end").alias("more")))
+    return parts.join(rest, "next", "left").select("arc", (F.col("to_end") + F.coalesce("more", F.lit(0))).alias("to_end"))
 
 
 def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -151,16 +167,15 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """
     nodes = tree_nodes(prefixes(turns, conversations))
     ranks = list_ranked(tour(nodes))
-    arcs = ranks.select("arc.*", (-F.col("to_end")).alias("place"))
-    own = nodes.select("conv_id", "depth", (F.col("n_children") == 0).cast("long").alias("leaf"),
+    own = nodes.select("node", (F.col("n_children") == 0).cast("long").alias("leaf"),
                        ((F.col("n_convs") - 1) * F.col("words")).alias("saved"))
-    weighted = arcs.join(own, ["conv_id", "depth"]).withColumns(
-        {c: F.when(F.col("leaving"), 0).otherwise(F.col(c)) for c in ("leaf", "saved")})
+    arcs = ranks.select(F.shiftright("arc", 1).alias("node"), (F.col("arc") % 2 == 0).alias("entering"), (-F.col("to_end")).alias("place"))
+    weighted = arcs.join(own, "node").withColumns({c: F.when(F.col("entering"), F.col(c)).otherwise(0) for c in ("leaf", "saved")})
     totals = running(laid_out(weighted, "place"), [], ["place"], {"leaves": F.col("leaf"), "savings": F.col("saved")})
     # What was added from entering a node, itself included, to leaving it.
-    inside = totals.groupBy("conv_id", "depth").agg(*(
-        (F.max(c) - F.min(F.when(~F.col("leaving"), F.col(c) - F.col(w)))).alias(name)
+    inside = totals.groupBy("node").agg(*(
+        (F.max(c) - F.min(F.when(F.col("entering"), F.col(c) - F.col(w)))).alias(name)
         for c, w, name in (("leaves", "leaf", "n_leaves"), ("savings", "saved", "saved_tokens"))))
-    return nodes.join(inside, ["conv_id", "depth"]).select(
+    return nodes.join(inside, "node").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))

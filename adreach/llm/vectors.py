@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Components of this size or more are no embeddings; they count as non-finite.
 LARGEST = float(1 << 20)
+# Tasks that add up what all tasks have summed.
+SUM_TASKS = 8
 
 
 def whole_vectors(rows: DataFrame, vector: str, scale: int, shift: int = 0) -> DataFrame:
@@ -26,25 +28,37 @@ def whole_vectors(rows: DataFrame, vector: str, scale: int, shift: int = 0) -> D
         vector, F.transform(vector, lambda c: (F.floor(c.cast("double") * scale) + shift).cast("int")))
 
 
+def values(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """A column of arrays of equal length as a rows x length array."""
+    return batch.column(column).flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
 def matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    """A column of vectors of equal length as a rows x dimensions array of integers."""
-    return batch.column(column).flatten().to_numpy().astype(np.int64).reshape(batch.num_rows, -1)
+    """A column of vectors of whole numbers as a rows x dimensions array."""
+    return values(batch, column).astype(np.int64)
 
 
-def summed(rows: DataFrame, vector: str, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> list:
+def summed(rows: DataFrame, vector: str, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The sum over all blocks of vectors of ``measure``, which maps a block to a flat array.
 
-    Each task sends one row for each entry of that array; Spark adds them up.
-    ``kind`` is the SQL type of the entries. Without any vectors the list is empty.
+    Each task adds up its own blocks, a few tasks add up those arrays, and the
+    caller gets the sum of ``SUM_TASKS`` arrays at most. ``kind`` is the SQL type
+    of the entries. Without any vectors the result is empty.
     """
 
+    def added(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for array in arrays:
+            total = array if total is None else total + array
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            if batch.num_rows:
-                total = total + measure(matrix(batch, vector))
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["entry", "value"])
-
-    sums = rows.select(vector).mapInArrow(run, f"entry long, value {kind}").groupBy("entry").agg(F.sum("value").alias("value"))
-    return [r["value"] for r in sums.orderBy("entry").collect()]
+        return added(measure(matrix(b, vector)) for b in batches if b.num_rows)
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added(row for b in batches if b.num_rows for row in values(b, "total"))
+
+    schema = f"total array<{kind}>"
+    parts = rows.select(vector).mapInArrow(run, schema).repartition(SUM_TASKS).mapInArrow(again, schema).toArrow()
+    return np.sum([row for b in parts.to_batches() if b.num_rows for row in values(b, "total")] or [[]], axis=0)

@@ -100,9 +100,9 @@ def fit_whitening(vectors: DataFrame, vector: str = "x", components: int = 16) -
     """
     distinct = cut_lineage(vectors.select(vector).distinct())
     head = summed(distinct, vector, lambda x: np.append(len(x), x.sum(0)), "long")
-    if not head:
+    if not len(head):
         return Whitening()
-    n, totals = head[0], head[1:]
+    n, *totals = head.tolist()
     middle = np.array([t // n for t in totals], np.int64)
     sums = [t % n for t in totals]
 
@@ -111,8 +111,8 @@ def fit_whitening(vectors: DataFrame, vector: str = "x", components: int = 16) -
         return (near.T @ near).ravel()
 
     # The middle is less than 1 off the mean; whole numbers take out that rest without rounding.
-    raw = iter(summed(distinct, vector, products, "double"))
-    scatter = np.array([[(n * int(next(raw)) - a * b) / n ** 2 for b in sums] for a in sums])
+    raw = summed(distinct, vector, products, "double").reshape(len(sums), -1)
+    scatter = np.array([[(n * int(p) - a * b) / n ** 2 for p, b in zip(row, sums)] for row, a in zip(raw, sums)])
     columns = orthogonal_columns(pivoted_cholesky(scatter))
     values = (columns ** 2).sum(0)
     largest = np.argsort(-values, kind="stable")[:components]
@@ -126,7 +126,7 @@ def fit_whitening(vectors: DataFrame, vector: str = "x", components: int = 16) -
         z = found.whitened(x)
         return (z.T @ z).ravel()
 
-    covariance = np.array(summed(distinct, vector, spread, "double")).reshape(len(largest), -1) / n
+    covariance = summed(distinct, vector, spread, "double").reshape(len(largest), -1) / n
     error = float(np.abs(covariance - np.eye(len(largest))).max())
     return Whitening(n, found.middle, found.sums, found.weights, found.explained, error)
 
