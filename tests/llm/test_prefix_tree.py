@@ -5,6 +5,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+import adreach.llm.prefix_tree as prefix_tree_module
 from adreach.llm.prefix_tree import prefix_tree
 
 
@@ -39,7 +40,9 @@ def every_prefix(turns, ids):
     return sorted(out)
 
 
-def test_equals_listing_every_prefix(spark):
+@pytest.mark.parametrize("part_arcs", [1_000_000, 20])
+def test_equals_listing_every_prefix(spark, monkeypatch, part_arcs):
+    monkeypatch.setattr(prefix_tree_module, "PART_ARCS", part_arcs)
     draw = np.random.default_rng(4)
     # Made-up turns of few different texts, so that conversations share beginnings of many lengths.
     turns = [(conv, turn, ["user", "assistant"][turn % 2], "a b  c"[:int(draw.integers(1, 7))])
