@@ -59,7 +59,7 @@ def market_split_ratios(
     return agg.select(*[safe_ratio(F.col(f"in_{m}"), F.col(f"out_{m}")).alias(f"{m}_ratio") for m in measures])
 
 
-def _report_frame(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns) -> DataFrame:
+def _report_frame(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns, *kept: str) -> DataFrame:
     publisher = cols.publisher_in(delivery.columns)
     require_columns(delivery, cols.date, cols.campaign, cols.buy_model, cols.market, *_source_columns(cols))
     slim = delivery.select(
@@ -69,6 +69,7 @@ def _report_frame(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns
         F.col(cols.buy_model).alias("buy_model"),
         cols.market,
         *_source_columns(cols),
+        *kept,
     )
     return flag_out_of_market(slim, markets, cols)
 
@@ -82,6 +83,18 @@ def snapshot_monthly(delivery: DataFrame, markets: DataFrame, cols: DeliveryColu
     return flagged.groupBy(*REPORT_KEYS).agg(*split_metrics(metrics=cols.metrics))
 
 
+def report_changes(rows: DataFrame, markets: DataFrame, by: tuple[str, ...] = (), cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """What ``rows`` add to each group of the monthly report or take from it.
+
+    Column ``sign`` is 1 for a row that enters the report and -1 for one that
+    leaves it. Besides the metrics, ``cells`` counts rows, so that a group whose
+    changes add up to no cells has no current row left. ``by`` names further group columns.
+    """
+    signed = rows.withColumns({m: F.col(m) * F.col("sign") for m in _source_columns(cols)})
+    flagged = _report_frame(signed, markets, cols, "sign", *by)
+    return flagged.groupBy(*by, *REPORT_KEYS).agg(*split_metrics(metrics=cols.metrics), F.sum("sign").alias("cells"))
+
+
 def snapshot_lifetime(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> DataFrame:
     """The lifetime form of the report.
 

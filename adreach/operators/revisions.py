@@ -9,11 +9,17 @@ partially on every task; no window has to hold a whole key group.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreach.config import CELL_KEY
+from adreach.functions.metrics import metric_columns
 from adreach.operators.joins import bounded_broadcast
+from adreach.operators.report import REPORT_KEYS, report_changes
 
 ORDER_FIELDS = ("__exported_at", "export_id", "line_no")
 
@@ -94,3 +100,71 @@ def merge_latest(target: DataFrame, source: DataFrame, exports: DataFrame, colum
     """
     both = target.select(*columns).unionByName(source.select(*columns))
     return latest_versions(with_export_time(both, exports), key).select(*columns)
+
+
+def replaced_versions(new: DataFrame, earlier: DataFrame, key: tuple[str, ...] = CELL_KEY) -> DataFrame:
+    """The rows that ``new`` versions bring into the current table (``sign`` 1) and push out of it (``sign`` -1).
+
+    Both tables have the same columns, ``exported_at`` among them, and ``new``
+    has one row per cell. ``earlier`` may hold many versions of a cell; only
+    cells that ``new`` reports are looked at. A version that is not later than
+    the one before changes nothing.
+    """
+    same = lambda a, b: reduce(and_, (a[k].eqNullSafe(b[f"__{k}"]) for k in key))
+    columns = new.columns
+    asked = bounded_broadcast(new.select(*(F.col(k).alias(f"__{k}") for k in key)))
+    touched = earlier.select(*columns).join(asked, same(earlier, asked), "left_semi")
+    before = latest_versions(touched.withColumn("__exported_at", F.col("exported_at")), key).select(
+        *(F.col(k).alias(f"__{k}") for k in key), F.struct(*columns).alias("before"))
+    pairs = new.select(*key, F.struct(*columns).alias("now")).join(before, same(new, before), "left")
+    order = lambda row: F.struct(*(F.col(f"{row}.{c.removeprefix('__')}") for c in ORDER_FIELDS))
+    later = pairs.where(F.col("before").isNull() | (order("now") > order("before")))
+    both = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))
+    return later.select(F.explode(both).alias("__c")).where("__c.row is not null").select("__c.row.*", "__c.sign")
+
+
+def month_starts(exports: DataFrame) -> list[date]:
+    """Every first day of a month after the earliest export time, up to the first one after the latest."""
+    micros = F.unix_micros("exported_at")
+    first, last = exports.agg(F.min(micros), F.max(micros)).first()
+    found: list[date] = []
+    if first is not None:
+        day = datetime.fromtimestamp(first // 1_000_000, timezone.utc).date().replace(day=1)
+        while not found or _midnight(found[-1]) <= last:
+            day = date(day.year + day.month // 12, day.month % 12 + 1, 1)
+            found.append(day)
+    return found
+
+
+def _midnight(day: date) -> int:
+    """Microseconds from 1970 to the start of a day in UTC."""
+    return int(datetime(day.year, day.month, day.day, tzinfo=timezone.utc).timestamp()) * 1_000_000
+
+
+def report_as_of(rows: DataFrame, exports: DataFrame, markets: DataFrame, dates: list[date]) -> DataFrame:
+    """The monthly report as it stood at the start of each of ``dates`` (UTC), from the exports known by then.
+
+    A cell's version enters the report at the first date after its export and
+    leaves it at the first date that knows a later one. Those changes are summed
+    up once per group and date; running totals over the dates give all reports, so
+    no row is read or counted once for every date. Exports without a
+    registration are known at every date and count as oldest.
+    """
+    dates = sorted(set(dates))
+    days = F.array(*map(F.lit, dates)).cast("array<date>")
+    starts = F.array(*(F.lit(_midnight(d)) for d in dates)).cast("array<bigint>")
+    timed = with_export_time(rows, exports)
+    known = F.size(F.filter(starts, lambda d: d <= F.coalesce(F.unix_micros("__exported_at"), F.lit(-(1 << 62)))))
+    # At most one version per cell and date is left before versions meet in a window.
+    versions = latest_versions(timed.withColumn("at", known).where(F.col("at") < len(dates)), (*CELL_KEY, "at"))
+    until = F.lead("at").over(Window.partitionBy(*CELL_KEY).orderBy("at"))
+    events = F.array(F.struct("at", F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
+    signed = versions.withColumn("until", until).withColumn("event", F.explode(events)).where("event.at is not null")
+    changes = report_changes(signed.withColumns({"at": F.col("event.at"), "sign": F.col("event.sign")}), markets, ("at",))
+    group = Window.partitionBy(*REPORT_KEYS).orderBy("at")
+    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+    metrics = metric_columns()
+    totals = changes.select("at", F.lead("at", 1, len(dates)).over(group).alias("next"), *REPORT_KEYS,
+                            *(F.sum(c).over(so_far).alias(c) for c in (*metrics, "cells")))
+    return totals.where("cells > 0").select(
+        F.explode(F.slice(days, F.col("at") + 1, F.col("next") - F.col("at"))).alias("as_of"), *REPORT_KEYS, *metrics)

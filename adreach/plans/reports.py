@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from adreach.config import DEFAULT_COLUMNS
 from adreach.functions.dates import month_of
 from adreach.functions.metrics import conditional_sum, metric_columns, total_sum
-from adreach.operators import markets, report
-from adreach.operators.revisions import latest_revision_rows
+from adreach.operators import markets, report, revisions
+from adreach.operators.revisions import latest_revision_rows, month_starts
 from adreach.plans.quality import merge_new_exports
 from adreach.session import cut_lineage, fresh_dir
 from adreach.sources import tables, versioned
 from adreach.sources.delimited import report_records, write_report_tsv
+from adreach.sources.exports import ingest_lines
 
 # Serviced markets and the out-of-market flag, shared by the statements below.
 _FLAGGED = """
@@ -255,6 +257,19 @@ def refresh_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return rows
 
 
+def report_as_of(spark: SparkSession, data_dir: str, as_of: list[date] | None = None) -> DataFrame:
+    """The monthly report as it stood at the start of every past month, or of the days ``as_of``.
+
+    Each report counts a delivery cell once, with the latest numbers exported before its date.
+    """
+    exports = tables.exports(spark, data_dir)
+    parsed = ingest_lines(tables.export_lines(spark, data_dir))
+    columns = tables.column_names(tables.PARSED_SCHEMA)
+    delivery, listings = _inputs(spark, data_dir)
+    rows = delivery.select(*columns).unionByName(parsed.select(*columns))
+    return revisions.report_as_of(rows, exports, listings, month_starts(exports) if as_of is None else as_of)
+
+
 def report_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Published report figures that the new raw exports change, with old and new values."""
     delivery, listings = _inputs(spark, data_dir)

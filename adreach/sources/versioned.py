@@ -108,6 +108,12 @@ def committed_batch_paths(spark: SparkSession, table: str, after: int | None = N
     return [r["path"] for r in sorted(rows, key=lambda r: r["batch"])]
 
 
+def read_batch(spark: SparkSession, table: str, schema: str, batch: int) -> DataFrame:
+    """The stored rows of one committed batch."""
+    stored = commits(spark, table).where(F.col("batch") == batch).orderBy("committed_at").first()
+    return spark.read.schema(schema).parquet(stored["path"])
+
+
 SNAPSHOT_SCHEMA = "upto long, path string, committed_at long"
 
 

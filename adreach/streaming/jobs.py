@@ -7,6 +7,8 @@
   behind the latest day of all earlier exports.
 * ``out_of_market_alerts``: campaign days mostly delivered outside the serviced
   markets.
+* ``current_report``: the monthly report over the latest numbers of every cell,
+  from raw exports as they land; revised numbers replace the old ones.
 * ``latest_revision_upsert``: the current delivery table, later exports
   overriding earlier numbers per cell.
 """
@@ -19,14 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adreach.config import CELL_KEY, DEFAULT_COLUMNS
 from adreach.functions.dates import month_of, parse_day
-from adreach.functions.metrics import conditional_sum, split_metrics, total_sum
+from adreach.functions.metrics import conditional_sum, metric_columns, split_metrics, total_sum
 from adreach.operators.joins import bounded_broadcast
 from adreach.operators.markets import flag_out_of_market
-from adreach.operators.report import REPORT_KEYS, REPORT_SCHEMA
-from adreach.operators.revisions import ORDER_FIELDS, registrations
+from adreach.operators.report import REPORT_KEYS, REPORT_SCHEMA, report_changes
+from adreach.operators.revisions import ORDER_FIELDS, latest_versions, registrations, replaced_versions, with_export_time
+from adreach.session import cut_lineage
 from adreach.sources import exports as raw
 from adreach.sources import tables
-from adreach.sources.versioned import compact, read_batches
+from adreach.sources.versioned import append_batch, compact, read_batch, read_batches
 from adreach.streaming.runner import start_batches
 
 DAILY_SCHEMA = "campaign_id bigint, day date, impressions bigint, clicks bigint"
@@ -221,6 +224,78 @@ def read_latest_revisions(spark: SparkSession, table: str) -> DataFrame:
     return best.select(*[F.col(c) if c in CELL_KEY else F.col(f"__r.{c}").alias(c) for c in cols])
 
 
+# -- current report from raw exports -------------------------------------------
+
+CELL_VERSIONS_SCHEMA = tables.PARSED_SCHEMA + ", exported_at timestamp, sign int, month string"
+REPORT_CHANGES_SCHEMA = REPORT_SCHEMA + ", cells bigint"
+
+
+def _cell_versions(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """One row per cell, the latest, with the time of its export."""
+    columns = tables.column_names(tables.PARSED_SCHEMA)
+    timed = with_export_time(rows.select(*columns), exports).withColumn("exported_at", F.col("__exported_at"))
+    return latest_versions(timed).select(*columns, "exported_at")
+
+
+def _store_changes(changed: DataFrame, markets: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Store the cell versions that come and go and return what they change in the report.
+
+    Rows are stored in order of their month, so that a reader of few months can skip most files.
+    """
+    spark = changed.sparkSession
+    by_month = changed.withColumn("month", month_of("date")).repartitionByRange("month", "placement_id")
+    append_batch(by_month.sortWithinPartitions("month"), f"{table}/cells", batch_id)
+    stored = read_batch(spark, f"{table}/cells", CELL_VERSIONS_SCHEMA, batch_id)
+    return report_changes(stored.drop("month"), markets)
+
+
+def begin_current_report(delivery: DataFrame, exports: DataFrame, markets: DataFrame, table: str) -> None:
+    """Store the delivery table that the stream starts from; a second call does nothing."""
+    first = _cell_versions(delivery, exports).withColumn("sign", F.lit(1))
+    append_batch(_store_changes(first, markets, table, -1), f"{table}/report", -1)
+
+
+def current_report(lines_stream: DataFrame, exports: DataFrame, markets: DataFrame, table: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep the monthly report current as raw exports land (all lines of an export in one batch).
+
+    A batch is parsed and stored, corrupt lines apart with their reason. Its
+    cells are compared with the stored versions of the same months. What a
+    later version adds to its report group, and what the version before it takes
+    from the group it was in, is stored as changes of the report. Everything is
+    stored under the batch's id and compared with earlier batches only, so a
+    batch repeated after a stop changes nothing twice.
+    """
+    spark = lines_stream.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> DataFrame:
+        append_batch(raw.with_outcome(batch), f"{table}/lines", batch_id)
+        parsed = read_batch(spark, f"{table}/lines", INGEST_SCHEMA, batch_id).where("outcome = 'delivery'")
+        new = cut_lineage(_cell_versions(parsed, exports))
+        # An export covers a week and some late days, hence few months.
+        months = [r[0] for r in new.select(month_of("date")).distinct().collect()]
+        same_month = F.col("month").isin([m for m in months if m is not None]) | (F.col("month").isNull() & F.lit(None in months))
+        earlier = read_batches(spark, f"{table}/cells", CELL_VERSIONS_SCHEMA).where(
+            (F.col("batch") < batch_id) & (F.col("sign") == 1) & same_month)
+        return _store_changes(replaced_versions(new, earlier), markets, table, batch_id)
+
+    return start_batches(lines_stream, process, f"{table}/report", checkpoint, trigger=trigger)
+
+
+def _changes_consolidated(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(*REPORT_KEYS).agg(*(F.sum(c).alias(c) for c in (*metric_columns(), "cells")))
+
+
+def read_current_report(spark: SparkSession, table: str) -> DataFrame:
+    """The report as of the last stored batch; groups without a current row are gone."""
+    stored = read_batches(spark, f"{table}/report", REPORT_CHANGES_SCHEMA)
+    return _changes_consolidated(stored).where("cells > 0").drop("cells")
+
+
+def read_current_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    return read_stream_quarantine(spark, f"{table}/lines")
+
+
 # -- compaction of stored results --------------------------------------------
 
 def _monthly_consolidated(stored: DataFrame) -> DataFrame:
@@ -250,6 +325,8 @@ def compact_results(spark: SparkSession, table: str, job: str) -> int | None:
     :func:`adreach.sources.versioned.compact`); safe while the stream runs."""
     schemas = {
         "monthly_report": (REPORT_SCHEMA, _monthly_consolidated),
+        # Of a current report, the table to fold is ``<table>/report``.
+        "current_report": (REPORT_CHANGES_SCHEMA, _changes_consolidated),
         "export_ingest": (INGEST_SCHEMA, lambda stored: stored.drop("batch")),
         "daily_windows": (DAILY_SCHEMA, _daily_consolidated),
         "out_of_market_alerts": (ALERT_PARTS_SCHEMA, _alert_parts_consolidated),
