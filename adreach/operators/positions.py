@@ -1,64 +1,51 @@
 """Locate the n-th row of a table in key order without sorting the table.
 
-Rows are counted per key, so the table is reduced to one row per key by a
-partial aggregate. The keys are cut into ranges at approximate quantiles; the
-range totals (one number per range) say which range holds position n, and only
-that range's keys are ordered to find the exact key. No task ever holds more
-than one range of keys, and the rows themselves are never sorted.
+The span of a key is cut into even ranges and the rows of each range are
+counted, so a pass over one column brings back one number per range. The range
+that holds position n is cut again until it is a single key value. No rows are
+shuffled or sorted, and the passes grow with the logarithm of the span.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGES = 512
+RANGES = 1 << 16
 
 
-def _locate_key(counts: DataFrame, key: str, n: int) -> tuple[object, int] | None:
-    """(key value, rows before it) for the key whose rows cover position n."""
-    fractions = [i / RANGES for i in range(1, RANGES)]
-    splits = counts.agg(F.percentile_approx(key, fractions, 10000).alias("s")).first()["s"]
-    if splits is None:
-        return None
-    splits = sorted(set(splits))
-    split_arr = F.array(*[F.lit(s) for s in splits])
-    bucket = F.size(F.filter(split_arr, lambda s: s < F.col(key)))
-    tagged = counts.withColumn("__range", bucket)
-    totals = sorted(
-        (r["__range"], r["__rows"])
-        for r in tagged.groupBy("__range").agg(F.sum("__n").alias("__rows")).collect()
-    )
-    before = 0
-    chosen = None
-    for rng, rows in totals:
-        if before + rows >= n:
-            chosen = rng
-            break
-        before += rows
-    if chosen is None:
-        return None
-    w = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = (
-        tagged.where(F.col("__range") == chosen)
-        .withColumn("__upto", F.sum("__n").over(w) + F.lit(before))
-        .where((F.col("__upto") - F.col("__n") < n) & (F.col("__upto") >= n))
-        .select(key, (F.col("__upto") - F.col("__n")).alias("__before"))
-        .first()
-    )
-    return None if inside is None else (inside[key], int(inside["__before"]))
+def _span(key: str) -> list[Column]:
+    """Least and greatest value of a key, and how many rows lack one."""
+    return [F.min(key).alias("low"), F.max(key).alias("high"), F.count_if(F.col(key).isNull()).alias("without")]
 
 
 def locate_position(df: DataFrame, n: int, order: tuple[str, ...]) -> DataFrame:
-    """The n-th row (1-based) of ``df`` ordered by ``order``; rows equal in all
-    of ``order`` must be identical copies."""
-    narrowed = df
-    for depth, key in enumerate(order):
-        counts = narrowed.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-        found = _locate_key(counts, key, n)
-        if found is None:
-            return df.limit(0)
-        value, before = found
-        narrowed = narrowed.where(F.col(key) == F.lit(value))
-        n -= before
-    return narrowed.limit(1)
+    """The n-th row (1-based) of ``df`` ordered by ``order``, whole-number columns with null first.
+
+    Rows equal in all of ``order`` must be identical copies.
+    """
+    rows = df
+    span = df.agg(*_span(order[0]), F.count(F.lit(1)).alias("rows")).first()
+    if not 1 <= n <= span["rows"]:
+        return df.limit(0)
+    for key, after in zip(order, (*order[1:], order[-1])):
+        low, high = span["low"], span["high"]
+        if n <= span["without"]:
+            rows = rows.where(F.col(key).isNull())
+            span = rows.agg(*_span(after)).first()
+            continue
+        n -= span["without"]
+        width = None
+        while width != 1:
+            width = (high - low) // RANGES + 1
+            place = F.floor((F.col(key) - low) / width) if width > 1 else F.col(key) - low
+            # Once ranges are single values, their rows' span of the next key comes with the counts.
+            counts = rows.where(F.col(key).between(low, high)).groupBy(place.cast("long").alias("place")).agg(
+                F.count(F.lit(1)).alias("rows"), *_span(after))
+            for span in sorted(counts.collect()):
+                if n <= span["rows"]:
+                    break
+                n -= span["rows"]
+            low, high = low + span["place"] * width, min(high, low + (span["place"] + 1) * width - 1)
+        rows = rows.where(F.col(key) == low)
+    return rows.limit(1)

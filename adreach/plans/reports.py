@@ -18,7 +18,7 @@ from adreach.operators.revisions import latest_revision_rows, month_starts
 from adreach.plans.quality import merge_new_exports
 from adreach.session import cut_lineage, fresh_dir
 from adreach.sources import tables, versioned
-from adreach.sources.delimited import report_records, write_report_tsv
+from adreach.sources.delimited import read_headerless_csv, report_records, write_report_tsv
 from adreach.sources.exports import ingest_lines
 
 # Serviced markets and the out-of-market flag, shared by the statements below.
@@ -181,6 +181,16 @@ def monthly_snapshot_report(spark: SparkSession, data_dir: str, out_dir: str | N
     return _stored(result, out_dir or fresh_dir(spark, "monthly_snapshot_report"))
 
 
+def report_from_csv_files(spark: SparkSession, delivery: tuple[str, str], listings: tuple[str, str], out_dir: str | None = None) -> DataFrame:
+    """The monthly report from headerless CSV files, also written as tab-separated text.
+
+    ``delivery`` and ``listings`` (the markets) each name a data path and the sidecar with its column names.
+    """
+    types = dict(part.strip().split(" ", 1) for part in tables.DELIVERY_SCHEMA.split(","))
+    result = report.snapshot_monthly(read_headerless_csv(spark, *delivery, types), read_headerless_csv(spark, *listings))
+    return _stored(result, out_dir or fresh_dir(spark, "report_from_csv_files"))
+
+
 def lifetime_snapshot_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per active month and campaign, the campaign's all-time totals per publisher
     and buy model, also written as tab-separated text."""

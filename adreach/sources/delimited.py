@@ -50,15 +50,32 @@ def sidecar_names(spark: SparkSession, sidecar_path: str) -> list[str]:
     return [n.strip("\r") for n in first["value"].rstrip("\r\n").split(",")]
 
 
+def line_ending(spark: SparkSession, path: str) -> str:
+    """How the files at ``path`` end their records, by the first record: ``\\r\\n`` or ``\\n``.
+
+    A line end inside quotes belongs to the text and says nothing.
+    """
+    quotes = 0
+    for row in spark.read.text(path, lineSep="\n").limit(1000).toLocalIterator():
+        quotes += row["value"].count('"')
+        if quotes % 2 == 0:
+            return "\r\n" if row["value"].endswith("\r") else "\n"
+    return "\n"
+
+
 # Read marker for a quoted empty field, so that it stays an empty string while an
 # unquoted empty field reads as null.
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
 def read_headerless_csv(spark: SparkSession, data_path: str, sidecar_path: str,
-                        types: dict[str, str] | None = None) -> DataFrame:
+                        types: dict[str, str] | None = None, line_breaks_in_text: bool = True) -> DataFrame:
     """Read headerless CSV (a file, folder or glob; plain or gzip) named by its sidecar.
 
+    Quoted text may hold line breaks, so one task reads a file from its start, as it
+    does with any gzip file. Large plain files without such text are split
+    among tasks if ``line_breaks_in_text`` is false.
+
     ``types`` maps column names to Spark SQL types; other columns are strings.
     The schema is given, never inferred, so the data is read once. An empty
     unquoted field is null and ``""`` is the empty string.
@@ -71,6 +88,7 @@ def read_headerless_csv(spark: SparkSession, data_path: str, sidecar_path: str,
         .options(**CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
+        .options(**({"multiLine": "true", "lineSep": line_ending(spark, data_path)} if line_breaks_in_text else {}))
         .csv(data_path)
     )
     cols = []
@@ -94,6 +112,8 @@ def write_report_tsv(report: DataFrame, path: str, keys: tuple[str, ...] = ("mon
         .options(**CSV_OPTIONS)
         .option("sep", "\t")
         .option("header", "true")
+        # Without this, the writer quotes a leading # as if it began a comment.
+        .option("comment", "\uffff")
         .csv(path)
     )
 
@@ -106,6 +126,8 @@ def read_report_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("emptyValue", _EMPTY_MARK)
         .option("sep", "\t")
         .option("header", "true")
+        # Names may hold line breaks.
+        .options(multiLine="true", lineSep="\n")
         .csv(path)
     )
     return df.select(

@@ -125,6 +125,35 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch_dir):
     assert _rows(back) == _rows(d)
 
 
+@pytest.mark.parametrize("compression", ["gzip", None])
+def test_csv_keeps_line_breaks_in_text(spark, scratch_dir, compression):
+    # Made-up names that could break a record.
+    names = [None, "", " edge ", "#x", "A\nB", "A\rB", "A\r\nB\n", "a,b", 'say "hi"', '"', "back\\slash", "\n", 'x\n"\n,']
+    df = spark.createDataFrame([(n, i, n) for i, n in enumerate(names)], "first string, n long, last string").repartition(3)
+    paths = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "meta")
+    delimited.write_headerless_csv(df, *paths, compression)
+    assert _rows(delimited.read_headerless_csv(spark, *paths, {"n": "long"})) == _rows(df)
+
+
+def test_csv_files_with_windows_line_ends(spark, scratch_dir):
+    data, meta = os.path.join(scratch_dir, "data.csv"), os.path.join(scratch_dir, "meta.csv")
+    with open(data, "wb") as f:
+        f.write(b'"a\r\nb",1\r\nc,2\r\n')
+    with open(meta, "w") as f:
+        f.write("name,n\n")
+    assert _rows(delimited.read_headerless_csv(spark, data, meta, {"n": "long"})) == [("a\r\nb", 1), ("c", 2)]
+
+
+def test_report_leaves_a_leading_number_sign_plain(spark, scratch_dir):
+    from adreach.operators.report import REPORT_SCHEMA
+
+    report = spark.createDataFrame([("#1", "A\nB", "p", None, *range(12))], REPORT_SCHEMA)
+    path = os.path.join(scratch_dir, "report")
+    delimited.write_report_tsv(report, path)
+    assert delimited.report_records(spark, path).first()["record"].startswith('#1\t"A\nB"\tp\t\t0')
+    assert _rows(delimited.read_report_tsv(spark, path, REPORT_SCHEMA)) == _rows(report)
+
+
 def test_report_tsv_round_trip(spark, data_root, scratch_dir):
     from adreach.operators.report import snapshot_monthly
     from adreach.operators.report import REPORT_SCHEMA
