@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreach.llm.texts import PerWord, SplitTexts, split_texts, spread, with_text_columns
+from adreach.llm.texts import PerWord, SplitTexts, slices, split_texts, spread, with_text_columns
 
 BLOCK = 4096
 
@@ -64,12 +64,30 @@ def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
     return ids.reshape(-1)[:count]
 
 
-def pack_blocks(ids: np.ndarray, bits: int) -> tuple[bytes, np.ndarray]:
-    """Packed blocks of a document and the byte offset of each."""
-    if BLOCK * bits % 8:
-        raise ValueError("a block must fill whole bytes")
-    starts = np.arange(0, len(ids), BLOCK, dtype=np.int64)
-    return pack(ids, bits), starts * bits // 8
+def pack_texts(ids: np.ndarray, starts: np.ndarray, end_id: int, bits: int) -> tuple[pa.Array, pa.Array]:
+    """All texts of a slice packed at once, each with ``end_id`` after its ids, and the byte offsets of their blocks.
+
+    A text fills whole groups of eight ids; the places after its end are 0.
+    """
+    if BLOCK % 8:
+        raise ValueError("a block must hold whole groups of eight ids")
+    counts = np.diff(starts)
+    groups = np.concatenate([[0], np.cumsum((counts + 8) // 8)])
+    padded = np.zeros(groups[-1] * 8, np.uint64)
+    padded[np.arange(len(ids)) + np.repeat(8 * groups[:-1] - starts[:-1], counts)] = ids
+    padded[8 * groups[:-1] + counts] = end_id
+    packed = pa.BinaryArray.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer((groups * bits).astype(np.int32)), pa.py_buffer(pack(padded, bits))])
+    blocks = np.concatenate([[0], np.cumsum(counts // BLOCK + 1)])
+    place = np.arange(blocks[-1]) - np.repeat(blocks[:-1], np.diff(blocks))
+    return packed, pa.ListArray.from_arrays(pa.array(blocks.astype(np.int32)), pa.array(place * (BLOCK * bits // 8)))
+
+
+def unpack_texts(packed: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts that :func:`pack_texts` packed, padding included, and where each text's ids start."""
+    offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64)
+    data = packed.buffers()[2][int(offsets[0]):int(offsets[-1])] if len(packed) else b""
+    return unpack(data, bits, len(data) // bits * 8), (offsets[:-1] - offsets[0]) // bits * 8
 
 
 def read_span(packed: bytes, block_offsets: np.ndarray, bits: int, n_tokens: int, start: int, stop: int) -> np.ndarray:
@@ -175,9 +193,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             counts = np.diff(starts) + 1
             first = done + np.cumsum(counts) - counts
             done += int(counts.sum())
-            blocks = [pack_blocks(np.append(ids[a:b], np.uint32(end_id)), bits) for a, b in zip(starts, starts[1:])]
-            return [np.full(len(texts), shard), first, counts, np.full(len(texts), bits),
-                    pa.array([o for _, o in blocks], pa.list_(pa.int64())), pa.array([p for p, _ in blocks], pa.binary())]
+            packed, blocks = pack_texts(ids, starts, end_id, bits)
+            return [np.full(len(texts), shard), first, counts, np.full(len(texts), bits), blocks, packed]
 
         return run
 
@@ -206,11 +223,16 @@ def unpacked_checksums(stored: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids, start, count, bits, packed = batch.columns
-            sums = [zlib.crc32(unpack(p.as_buffer(), b, n).astype("<u4").tobytes())
-                    for p, b, n in zip(packed, bits.to_pylist(), count.to_pylist())]
-            yield pa.RecordBatch.from_arrays([ids, start, count, pa.array(sums, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            doc, start, count, bits, packed = batch.columns
+            sums = np.zeros(len(batch), np.int64)
+            for width in np.unique(bits.to_numpy()):
+                rows = np.flatnonzero(bits.to_numpy() == width)
+                for a, b in slices(some := packed.take(pa.array(rows))):
+                    part, sizes = some.slice(a, b - a), count.to_numpy()[rows[a:b]]
+                    ids, starts = unpack_texts(part, int(width))
+                    data = memoryview(ids.astype("<u4", copy=False)).cast("B")
+                    sums[rows[a:b]] = [zlib.crc32(data[4 * i:4 * (i + n)]) for i, n in zip(starts.tolist(), sizes.tolist())]
+            yield pa.RecordBatch.from_arrays([doc, start, count, pa.array(sums)], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     kind = stored.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
