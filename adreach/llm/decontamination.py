@@ -66,6 +66,37 @@ def covered_words(spans: Column) -> Column:
         lambda s: s["n"])
 
 
+def is_hit(start: Column) -> Column:
+    """Whether a window stands in ``words`` from ``start`` on."""
+    return F.coalesce((start >= 0) & (start + F.col("len") <= F.col("n_words"))
+                      & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("len")) == F.col("window")), F.lit(False))
+
+
+def as_found(rows: DataFrame, start: Column) -> DataFrame:
+    """Item and span of hits; other rows keep their document alone."""
+    return rows.select("doc_id", "n_words", F.when(F.col("hit"), F.col("item_id")).alias("item_id"),
+                       F.when(F.col("hit"), F.struct(start.alias("start"), (start + F.col("len")).alias("stop"))).alias("span"))
+
+
+def hits_of_few_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every executor holds all windows, so texts stay where they are."""
+    start = F.col("place") - F.col("offset")
+    # The outer explode keeps one row of every document, with or without words or hits.
+    rows = (documents.select("doc_id", "words", "n_words", F.posexplode_outer("words").alias("place", "word"))
+            .join(F.broadcast(windows), "word", "left").withColumn("hit", is_hit(start)))
+    return as_found(rows.where(F.col("hit") | (F.coalesce("place", F.lit(0)) == 0)), start)
+
+
+def hits_of_many_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """Words meet windows without their texts; each text then comes once to the places to verify."""
+    start = F.col("place") - F.col("offset")
+    places = (documents.select("doc_id", "n_words", F.posexplode("words").alias("place", "word")).join(windows, "word")
+              .where((start >= 0) & (start + F.col("len") <= F.col("n_words")))
+              .select(F.col("doc_id").alias("__doc"), start.alias("start"), "len", "window", "item_id"))
+    rows = documents.join(places, F.col("doc_id").eqNullSafe(F.col("__doc")), "left").withColumn("hit", is_hit(F.col("start")))
+    return as_found(rows, F.col("start"))
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    item_id: str = "item_id", item_text: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` (words inside benchmark passages), ``items`` and ``contaminated``.
@@ -77,17 +108,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", te
     documents = docs.select(F.col(doc_id).alias("doc_id"), ascii_words(F.col(text)).alias("words"))
     windows = cut_lineage(rarest_words(documents, benchmark_windows(items, item_id, item_text, size)))
     windows = windows.withColumn("len", F.size("window"))
-    start = F.col("place") - F.col("offset")
-    # The outer explode keeps one row of every document, with or without words or hits.
-    found = (documents.select("doc_id", "words", F.size("words").alias("n_words"),
-                              F.posexplode_outer("words").alias("place", "word"))
-             .join(bounded_broadcast(windows, BROADCAST_WINDOWS), "word", "left")
-             .withColumn("hit", F.coalesce(
-                 (start >= 0) & (start + F.col("len") <= F.col("n_words"))
-                 & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("len")) == F.col("window")), F.lit(False)))
-             .where(F.col("hit") | (F.coalesce("place", F.lit(0)) == 0))
-             .select("doc_id", "n_words", F.when(F.col("hit"), F.col("item_id")).alias("item_id"),
-                     F.when(F.col("hit"), F.struct(start.alias("start"), (start + F.col("len")).alias("stop"))).alias("span")))
+    few = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    found = (hits_of_few_windows if few else hits_of_many_windows)(documents.withColumn("n_words", F.size("words")), windows)
     per_doc = found.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"), covered_words(F.collect_set("span")).alias("n_hit"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))

@@ -1,5 +1,9 @@
 import re
+import time
 
+import pytest
+
+from adreach.llm import decontamination
 from adreach.llm.decontamination import benchmark_hits
 from tests.llm.helpers import ODD_TEXTS, documents
 
@@ -28,12 +32,23 @@ def check(spark, texts, items):
         assert tuple(rows[i])[1:] == expected, texts[i]
 
 
-def test_windows_short_items_overlaps_and_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_windows", [200_000, 0])
+def test_windows_short_items_overlaps_and_odd_rows(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     texts = [*ODD_TEXTS, ITEM.upper(), "so " + ITEM + " end " * 10, ITEM[:60], "nu xi nu xi omicron", (ITEM + ", ") * 3,
              "filler " * 400 + ITEM, ITEM.replace("kappa", "other")]
     check(spark, texts, [(1, ITEM), (2, "nu xi"), (2, "nu xi"), (3, ""), (4, None), (None, "lazy dog"), (10, ITEM + " pi rho")])
 
 
+def test_long_texts_meet_a_large_benchmark_in_time(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    texts = [" ".join(f"w{(i * k) % 997}" for i in range(10_000)) + " " + ITEM for k in range(1, 21)]
+    table = spark.createDataFrame([(1, ITEM), (2, "w5 w10 w15")], "item_id long, text string")
+    began = time.monotonic()
+    assert benchmark_hits(documents(spark, texts), table).agg({"n_hit": "min"}).first()[0] >= 14
+    assert time.monotonic() - began < 60
+
+
 def test_empty_tables(spark):
     check(spark, ODD_TEXTS, [])
     check(spark, [], [(1, ITEM)])
