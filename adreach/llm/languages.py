@@ -134,9 +134,10 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.nda
     first, ordered = starts[:-1][order], lengths[order]
     longest = int(ordered[0]) if len(ordered) else 0
     active = np.searchsorted(-ordered, -np.arange(longest), side="left")
-    came = np.zeros(scores.shape, np.int8)
+    number = np.min_scalar_type(-max(scores.shape[1], 1))
+    came = np.zeros(scores.shape, number)
     value = np.zeros((len(order), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=number)
     for step in range(longest):
         k = active[step]
         at, now = first[:k] + step, value[:k]
@@ -145,7 +146,7 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, penalty: float) -> np.nda
         switch = best > now
         came[at] = np.where(switch, top[:, None], own)
         value[:k] = np.where(switch, best, now) + scores[at]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), number)
     state = value.argmax(1)
     for step in range(longest - 1, -1, -1):
         k = active[step]

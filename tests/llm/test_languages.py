@@ -1,8 +1,18 @@
-from adreach.llm.languages import fit_languages, with_languages
+import numpy as np
+import pytest
+
+from adreach.llm.languages import best_paths, fit_languages, with_languages
 from adreach.sources.tables import read_table
 from tests.llm.helpers import ODD_TEXTS, documents
 
 
+@pytest.mark.parametrize("languages", [1, 3, 129, 300])
+def test_paths_among_any_number_of_languages(languages):
+    scores = np.zeros((6, languages), np.float32)
+    scores[:3, -1], scores[3:, 0] = 9, 9
+    assert best_paths(scores, np.array([0, 6]), 1.0).tolist() == [languages - 1] * 3 + [0] * 3
+
+
 def test_held_out_accuracy(spark, mid_dir):
     docs = read_table(spark, mid_dir, "documents").where("lang is not null and text is not null")
     model = fit_languages(docs.where("doc_id % 3 <> 0"))
