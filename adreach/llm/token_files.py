@@ -102,6 +102,8 @@ def read_span(packed: bytes, block_offsets: np.ndarray, bits: int, n_tokens: int
     return ids[start - first * BLOCK: stop - first * BLOCK]
 
 
+# Longer slices, since a slice looks up each of its distinct words once.
+SLICE = 12 << 20
 # Words that go to the tokenizer in one string.
 WORDS_PER_CALL = 64
 
@@ -135,7 +137,7 @@ def text_encoder(tokenizer_file: str):
         other = iter(encode([w for w, row in zip(words, rows) if not row]))
         found = encode(["".join(plain[i:i + WORDS_PER_CALL]) for i in range(0, len(plain), WORDS_PER_CALL)])
         ids = np.concatenate(found) if found else np.empty(0, "<u4")
-        ends = np.cumsum(np.fromiter((len(w.encode()) for w in plain), np.int64, len(plain)))
+        ends = np.cumsum(pc.binary_length(pa.array(plain, pa.string())).to_numpy().astype(np.int64))
         cuts = (np.searchsorted(np.cumsum(width[ids]), ends) + 1) * 4
         data, begin, out = ids.tobytes(), 0, []
         ends = iter(cuts.tolist())
@@ -199,7 +201,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         return run
 
     (with_text_columns(ordered, "text", make, "shard int, shard_start long, n_tokens long, bits int, "
-                                              "block_offsets array<long>, packed binary")
+                                              "block_offsets array<long>, packed binary", SLICE)
      .drop("text").write.option("compression", "zstd").parquet(path))
 
 
