@@ -103,7 +103,7 @@ def read_span(packed: bytes, block_offsets: np.ndarray, bits: int, n_tokens: int
 
 
 # Longer slices, since a slice looks up each of its distinct words once.
-SLICE = 12 << 20
+SLICE = 7 << 20
 # Words that go to the tokenizer in one string.
 WORDS_PER_CALL = 64
 
