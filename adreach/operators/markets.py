@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreach.config import DEFAULT_COLUMNS, DEFAULT_MARKETS, DeliveryColumns, MarketColumns
@@ -126,3 +126,39 @@ def repaired_names(names: DataFrame, markets: DataFrame, cols: MarketColumns = D
         F.count(F.lit(1)).alias("__n"), F.min("listed_name").alias("listed_name")).where("__n = 1")
     unlisted = drop_listed(names.toDF("name").where("name is not null").distinct(), "name", listed)
     return unlisted.join(bounded_broadcast(forms), loose_name(F.col("name")) == F.col("__form")).select("name", "listed_name")
+
+
+def market_meanings(names: DataFrame, markets: DataFrame, cols: MarketColumns = DEFAULT_MARKETS) -> DataFrame:
+    """(name, listed_name, serviced): the listed market that a market text stands for.
+
+    Every listed name stands for itself; the texts of the one-column table
+    ``names`` are added where ``repaired_names`` finds a market for them. Texts
+    that stand for no market are missing. A market is serviced when any of its
+    listings says so.
+    """
+    listed = markets.where(F.col(cols.market).isNotNull()).groupBy(F.col(cols.market).alias("listed_name")).agg(
+        F.max(F.coalesce(F.col(cols.flag) == cols.serviced_value, F.lit(False))).alias("serviced"))
+    repaired = repaired_names(names, markets, cols).join(listed, "listed_name")
+    return listed.withColumn("name", F.col("listed_name")).unionByName(repaired).select("name", "listed_name", "serviced")
+
+
+def allocate_unknown_markets(groups: DataFrame, markets: DataFrame, market: str = DEFAULT_COLUMNS.market) -> DataFrame:
+    """Each campaign's impressions per month and market, those without a usable market name spread over the others.
+
+    ``groups`` has impressions per month, campaign_id and market text. What no
+    market can be found for is spread in proportion to the impressions of the
+    campaign's known markets in that month. Without any known market, one row
+    with a null market holds it.
+    """
+    meant = groups.join(bounded_broadcast(market_meanings(groups.select(market), markets)), F.col(market) == F.col("name"), "left")
+    per_market = meant.groupBy("month", "campaign_id", F.col("listed_name").alias("dma")).agg(
+        F.max("serviced").alias("serviced"), F.sum("impressions").alias("imps")).where("imps > 0")
+    campaign = Window.partitionBy("month", "campaign_id")
+    known = F.col("dma").isNotNull()
+    shared = per_market.withColumns({
+        "located": F.sum(F.when(known, F.col("imps")).otherwise(0)).over(campaign),
+        "unlocated": F.sum(F.when(known, 0).otherwise(F.col("imps"))).over(campaign)})
+    share = F.when(known, F.col("imps").cast("double") * F.col("unlocated") / F.col("located")).otherwise(0.0)
+    return shared.where(known | (F.col("located") == 0)).select(
+        "month", "campaign_id", "dma", "serviced", F.when(known, F.col("imps")).otherwise(0).alias("located_imps"),
+        (F.col("imps") + share).alias("estimated_imps"))

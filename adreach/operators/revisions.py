@@ -123,6 +123,25 @@ def replaced_versions(new: DataFrame, earlier: DataFrame, key: tuple[str, ...] =
     return later.select(F.explode(both).alias("__c")).where("__c.row is not null").select("__c.row.*", "__c.sign")
 
 
+def withdrawn_cells(current: DataFrame, versions: DataFrame, exports: DataFrame, export_id: int | None,
+                    key: tuple[str, ...] = CELL_KEY) -> DataFrame:
+    """The cells of the ``current`` table that hold a version of one export, and what they hold without it.
+
+    ``before`` is the row to take out, ``now`` the latest of the other
+    ``versions`` of the cell, null if no other export reported it. Only
+    versions of those cells are compared.
+    """
+    same = lambda a, b: reduce(and_, (a[k].eqNullSafe(b[f"__{k}"]) for k in key))
+    before = current.where(F.col("export_id") == F.lit(export_id)).select(
+        *(F.col(k).alias(f"__{k}") for k in key), F.struct(*current.columns).alias("before"))
+    asked = bounded_broadcast(before.drop("before"))
+    others = versions.select(*current.columns).where(F.col("export_id") != F.lit(export_id))
+    touched = others.join(asked, same(others, asked), "left_semi")
+    latest = latest_versions(with_export_time(touched, exports), key)
+    found = latest.select(*key, F.struct(*current.columns).alias("now"))
+    return before.join(found, same(found, before), "left").select("before", "now")
+
+
 def month_starts(exports: DataFrame) -> list[date]:
     """Every first day of a month after the earliest export time, up to the first one after the latest."""
     micros = F.unix_micros("exported_at")

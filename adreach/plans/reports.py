@@ -251,6 +251,14 @@ def report_tsv_output(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report_records(spark, path)
 
 
+def publish_monthly_report(current: DataFrame, listings: DataFrame, folder: str) -> DataFrame:
+    """Write the monthly report over ``current`` into a new folder and make it the current version under ``folder``."""
+    path = f"{folder}/run-{uuid.uuid4().hex}"
+    rows = _stored(report.snapshot_monthly(current, listings), path)
+    versioned.commit_version(current.sparkSession, folder, path)
+    return rows
+
+
 def refresh_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take in new raw exports, let them revise earlier numbers, and publish the monthly report anew.
 
@@ -260,11 +268,7 @@ def refresh_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = out_dir or fresh_dir(spark, "refresh_monthly_report")
     current = merge_new_exports(spark, data_dir, f"{out}/merge")
-    result = report.snapshot_monthly(current, tables.markets(spark, data_dir))
-    path = f"{out}/report/run-{uuid.uuid4().hex}"
-    rows = _stored(result, path)
-    versioned.commit_version(spark, f"{out}/report", path)
-    return rows
+    return publish_monthly_report(current, tables.markets(spark, data_dir), f"{out}/report")
 
 
 def report_as_of(spark: SparkSession, data_dir: str, as_of: list[date] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from adreach.plans import analytics, delivery, exports, quality, reports
+from adreach.plans import analytics, delivery, exports, quality, reports, review
 from tests.oracle import assert_same
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "clean_header_names": (exports.clean_header_names, exports.CLEAN_HEADER_NAMES_SQL),
     "export_schema_check": (exports.export_schema_check, exports.EXPORT_SCHEMA_CHECK_SQL),
     "prepare_export": (exports.prepare_export, exports.PREPARE_EXPORT_SQL),
+    "unknown_market_allocation": (review.unknown_market_allocation, review.UNKNOWN_MARKET_ALLOCATION_SQL),
+    "out_of_market_claims": (review.out_of_market_claims, review.OUT_OF_MARKET_CLAIMS_SQL),
+    "report_change_drivers": (review.report_change_drivers, review.REPORT_CHANGE_DRIVERS_SQL),
 }
 
 
