@@ -9,6 +9,7 @@ table (``labelled_pages``) says which blocks are main text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
 from html import unescape
@@ -121,6 +122,7 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     holders, places = [Holder("", 0)], []
     stack = [0]
+    open_at: dict[str, list[int]] = defaultdict(list)  # per tag, the depths at which it is open
     pieces: list[str] = []
     linked, in_link, opened = 0, 0, ""
 
@@ -158,11 +160,13 @@ def blocks(html: str) -> list[Block]:
                 in_link = 0
                 if not found[2]:
                     holders.append(holder(name, found[4], stack[-1], holders[stack[-1]].within))
+                    open_at[name].append(len(stack))
                     stack.append(len(holders) - 1)
-                else:
-                    depth = next((d for d in range(len(stack) - 1, 0, -1) if holders[stack[d]].tag == name), 0)
-                    if depth:
-                        del stack[depth:]
+                elif open_at[name]:
+                    depth = open_at[name][-1]
+                    for ended in stack[depth:]:
+                        open_at[holders[ended].tag].pop()
+                    del stack[depth:]
     take(html[at:])
     close()
     beside = sides(holders)

@@ -1,3 +1,5 @@
+import time
+
 from adreach.llm.page_text import main_text, with_main_text
 from tests.llm.helpers import documents
 
@@ -43,6 +45,15 @@ def test_elements_without_an_end_tag_hide_only_themselves():
         assert main_text(PAGE.replace("Second ", f"Second {part}")) == text, part
 
 
+def test_deeply_nested_pages_take_time_in_proportion():
+    depth = 100_000
+    # End tags of an element that is not open, then those of the open ones.
+    page = "<div>" * depth + PAGE + "</section>" * depth + "</div>" * depth
+    start = time.process_time()
+    assert main_text(page) == main_text(PAGE)
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "<p", "<div class='x", "<script>", "&amp;", "<p>" * 3000 + PAGE, PAGE[:300], "<article>" + "word " * 50_000]
     df = documents(spark, pages, "main_text url").withColumnRenamed("text", "html")
