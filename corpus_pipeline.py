@@ -38,9 +38,9 @@ def keep_one_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Keep the least row of every doc_id; rows without an id all stay."""
+    """Keep one row of every doc_id, the least when written as JSON; rows without an id all stay."""
     repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    least = keep_listed(docs, "doc_id", repeated).groupBy("doc_id").agg(F.min(F.struct("*")).alias("__row"))
+    least = keep_listed(docs, "doc_id", repeated).groupBy("doc_id").agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("__row"))
     return drop_listed(docs, "doc_id", repeated).unionByName(least.select("__row.*"))
 
 
