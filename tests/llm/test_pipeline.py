@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from adreach.llm.merge_tree import codec
 from adreach.session import cut_lineage
@@ -38,3 +40,10 @@ def test_rows_loaded_twice_stay_once(spark):
                                  "doc_id long, text string")
     kept = [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == [1, 3, None, None]
+
+
+def test_rows_with_map_columns_pass_the_filters(spark):
+    docs = documents(spark, ["one two three four five six seven"] * 2).withColumns({
+        "doc_id": F.lit(1).cast("long"), "tags": F.create_map(F.lit("a"), F.col("doc_id"))})
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 1
+    assert corpus_pipeline.keep_good_texts(spark, docs, "").columns == docs.columns
