@@ -24,8 +24,13 @@ LEAST_LIKENESS = -2.0
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules together judge bad; null and very short texts go."""
-    measured = quality.text_measures(docs.select(F.struct("*").alias("__row"), "text"))
+    """Drop documents that the quality rules together judge bad; null and very short texts go.
+
+    The measures are stored beside the rows, as both the fit and the verdict read them.
+    """
+    out = fresh_dir(spark, "text_measures")
+    quality.text_measures(docs.select(F.struct("*").alias("__row"), "text")).drop("text").write.parquet(out)
+    measured = spark.read.parquet(out)
     return quality.with_verdict(measured, quality.fit_votes(measured)).where("kept").select("__row.*")
 
 
