@@ -129,7 +129,7 @@ def merge_latest(target: DataFrame, source: DataFrame, exports: DataFrame, colum
     table, because the latest version is a maximum.
     """
     both = target.select(*columns).unionByName(source.select(*columns))
-    return latest_versions(with_export_time(both, exports), key).select(*columns)
+    return current_versions(with_export_time(both, exports), key).select(*columns)
 
 
 def replaced_versions(new: DataFrame, earlier: DataFrame, key: tuple[str, ...] = CELL_KEY) -> DataFrame:
