@@ -204,11 +204,13 @@ def report_as_of(rows: DataFrame, exports: DataFrame, markets: DataFrame, dates:
     starts = F.array(*(F.lit(_midnight(d)) for d in dates)).cast("array<bigint>")
     timed = with_export_time(rows, exports)
     known = F.size(F.filter(starts, lambda d: d <= F.coalesce(F.unix_micros("__exported_at"), F.lit(-(1 << 62)))))
+    single, several = split_single(timed.withColumn("at", known).where(F.col("at") < len(dates)), CELL_KEY)
     # At most one version per cell and date is left before versions meet in a window.
-    versions = latest_versions(timed.withColumn("at", known).where(F.col("at") < len(dates)), (*CELL_KEY, "at"))
+    versions = latest_versions(several, (*CELL_KEY, "at"))
     until = F.lead("at").over(Window.partitionBy(*CELL_KEY).orderBy("at"))
     events = F.array(F.struct("at", F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
-    signed = versions.withColumn("until", until).withColumn("event", F.explode(events)).where("event.at is not null")
+    lasting = single.drop("__exported_at").withColumn("until", F.lit(None).cast("int"))
+    signed = lasting.unionByName(versions.withColumn("until", until)).withColumn("event", F.explode(events)).where("event.at is not null")
     changes = report_changes(signed.withColumns({"at": F.col("event.at"), "sign": F.col("event.sign")}), markets, ("at",))
     group = Window.partitionBy(*REPORT_KEYS).orderBy("at")
     so_far = group.rowsBetween(Window.unboundedPreceding, 0)

@@ -15,11 +15,11 @@ from adreach.functions.dates import month_of
 from adreach.functions.metrics import conditional_sum, metric_columns, total_sum
 from adreach.operators import markets, report, revisions
 from adreach.operators.revisions import latest_revision_rows, month_starts
+from adreach.plans.exports import read_ingested, write_ingest
 from adreach.plans.quality import merge_new_exports
 from adreach.session import cut_lineage, fresh_dir
 from adreach.sources import tables, versioned
 from adreach.sources.delimited import read_headerless_csv, report_records, write_report_tsv
-from adreach.sources.exports import ingest_lines
 
 # Serviced markets and the out-of-market flag, shared by the statements below.
 _FLAGGED = """
@@ -277,7 +277,10 @@ def report_as_of(spark: SparkSession, data_dir: str, as_of: list[date] | None =
     Each report counts a delivery cell once, with the latest numbers exported before its date.
     """
     exports = tables.exports(spark, data_dir)
-    parsed = ingest_lines(tables.export_lines(spark, data_dir))
+    # Stored once, as the rows are read several times.
+    ingest_path = fresh_dir(spark, "report_as_of")
+    write_ingest(tables.export_lines(spark, data_dir), ingest_path)
+    parsed = read_ingested(spark, ingest_path)
     columns = tables.column_names(tables.PARSED_SCHEMA)
     delivery, listings = _inputs(spark, data_dir)
     rows = delivery.select(*columns).unionByName(parsed.select(*columns))
