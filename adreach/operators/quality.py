@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adreach.config import COUNT_COLUMNS, DEFAULT_COLUMNS, DEFAULT_MARKETS, DeliveryColumns, MarketColumns
 from adreach.functions.dates import parse_day, parse_iso_day
 from adreach.operators.joins import bounded_broadcast
-from adreach.operators.revisions import registrations
+from adreach.operators.revisions import registrations, split_single
 
 
 def _periods(exports: DataFrame) -> DataFrame:
@@ -57,11 +57,14 @@ def check_delivery_rows(delivery: DataFrame, markets: DataFrame, cols: DeliveryC
     """One row per distinct line with ``reasons``, the sorted codes of failed checks.
 
     Copies of a line are identical, so one hash aggregate over all columns
-    collapses them and counts them (the ``repeated`` check). Checks: null_date, bad_date, null_market,
+    collapses them and counts them (the ``repeated`` check); lines without copies
+    are left out of it. Checks: null_date, bad_date, null_market,
     unlisted_market, null_buy_model, null_measure, clicks_over_impressions,
     repeated.
     """
-    lines = delivery.groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    single, several = split_single(delivery, ("export_id", "line_no"))
+    lines = single.withColumn("__copies", F.lit(1).cast("bigint")).unionByName(
+        several.groupBy(*delivery.columns).agg(F.count(F.lit(1)).alias("__copies")))
     listed = bounded_broadcast(
         markets.select(F.col(market_cols.market).alias("__listed_dma")).distinct().withColumn("__listed", F.lit(True))
     )
