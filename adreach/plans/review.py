@@ -125,9 +125,9 @@ def out_of_market_claims(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or fresh_dir(spark, "out_of_market_claims")
     delivery, listings = tables.delivery(spark, data_dir), tables.markets(spark, data_dir)
-    publishers = bounded_broadcast(identity.publisher_components(delivery).select("site_id", "publisher_key"))
+    publishers = bounded_broadcast(cut_lineage(identity.publisher_components(delivery).select("site_id", "publisher_key")))
     latest = revisions.latest_revision_rows(delivery, tables.exports(spark, data_dir))
-    flagged = claims.flag_claims(cut_lineage(latest.join(publishers, "site_id", "left")), listings)
+    flagged = claims.flag_claims(latest.join(publishers, "site_id", "left"), listings)
     splits.write_split(flagged.where("claimed").drop("out_of_market", "claimed"), "publisher_key", out)
     return claims.claim_totals(flagged)
 
