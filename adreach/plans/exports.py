@@ -143,8 +143,8 @@ def load_display_header_files(spark: SparkSession, files_dir: str, out_dir: str
     out = out_dir or fresh_dir(spark, "load_display_header_files")
     rows = exports.display_header_rows(numbered_export_lines(spark, files_dir))
     bad = F.col("reason").isNotNull()
-    outcome = F.when(bad, F.lit("set_aside")).otherwise(F.lit("loaded"))
-    rows.withColumn("line", F.when(bad, F.col("line"))).withColumn("outcome", outcome).write.mode("errorifexists").partitionBy(
-        "outcome").parquet(out)
+    # Each folder is written by itself: one write to both would hold and sort all lines of a task.
+    rows.where(~bad).withColumn("line", F.lit(None).cast("string")).write.mode("errorifexists").parquet(f"{out}/outcome=loaded")
+    rows.where(bad).write.mode("errorifexists").parquet(f"{out}/outcome=set_aside")
     return spark.read.schema(rows.schema.add("outcome", "string")).parquet(out).where("outcome = 'loaded'").select(
         "export_id", *exports.DISPLAY_COLUMNS)

@@ -25,6 +25,7 @@ from adreach.functions.text import (
     unquote,
     unquote_stripping,
 )
+from adreach.operators.joins import bounded_broadcast
 
 HEADER_LINE = 10
 LEADING_LINES = 10
@@ -305,11 +306,12 @@ def display_header_rows(lines: DataFrame, columns: tuple[str, ...] = DISPLAY_COL
     names clean alike. ``line`` keeps the text. Blank lines are left out.
     """
     names = F.col("names")
-    files = header_names(lines, header_line=1).select(
+    # One row per file; the lines stay where they are.
+    files = bounded_broadcast(header_names(lines, header_line=1).select(
         F.col("export_id").alias("__eid"), F.size(names).alias("__n_fields"),
         (F.size(F.array_distinct(names)) < F.size(names)).alias("__collides"),
         F.array(*[F.array_position(names, c).cast("int") for c in columns]).alias("__at"),
-    )
+    ))
     text = strip_carriage_return(F.col("line"))
     data = lines.where(F.col("line_no") > 1).withColumn("line", text).where(F.trim("line") != "")
     joined = data.withColumn("__fields", csv_fields(F.col("line"))).join(files, F.col("export_id") == F.col("__eid"))

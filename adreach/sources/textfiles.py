@@ -36,12 +36,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
     before = Window.partitionBy("file_path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
+    offsets = bounded_broadcast(splits.select(
         F.col("file_path").alias("__file"),
         F.col("__block").alias("__split"),
         "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
-    )
+    ))
     joined = tagged.join(
         offsets, (tagged["file_path"] == offsets["__file"]) & (tagged["__block"] == offsets["__split"])
     )
