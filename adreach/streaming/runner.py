@@ -10,14 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from adreach.sources.versioned import append_batch, committed_batches
 
 
-def landing_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing under ``path``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-    )
+# How much of a backlog one micro-batch takes in.
+BATCH_BYTES = 256 << 20
+
+
+def landing_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing under ``path``, oldest first.
+
+    A file that lands alone is a batch of its own. Of a backlog, a batch takes
+    files up to ``BATCH_BYTES`` together, so the number of batches follows the
+    size of the files and not how many there are; ``max_files_per_trigger``
+    bounds their number instead.
+    """
+    bound = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).option(*bound).option("recursiveFileLookup", "true").parquet(path)
 
 
 def start_batches(
