@@ -78,12 +78,10 @@ DISPLAY_COLUMNS = (
 def strip_envelope(lines: DataFrame, leading: int = LEADING_LINES) -> DataFrame:
     """Lines after the first ``leading`` and before the last line of each export.
 
-    The last line number per export is a partial aggregate (one row per
-    export) joined back to the lines; adaptive execution measures that table
-    after its shuffle and broadcasts it when small, so the lines themselves are
-    not shuffled and no extra pass is spent on sizing it.
+    The last line number per export (one row per export) is joined back to the
+    lines, which stay where they are.
     """
-    last = lines.groupBy(F.col("export_id").alias("__eid")).agg(F.max("line_no").alias("__last"))
+    last = bounded_broadcast(lines.groupBy(F.col("export_id").alias("__eid")).agg(F.max("line_no").alias("__last")))
     joined = lines.join(last, lines["export_id"] == last["__eid"])
     return joined.where((F.col("line_no") > leading) & (F.col("line_no") < F.col("__last"))).drop("__eid", "__last")
 
@@ -159,7 +157,7 @@ def _field(target: str) -> Column:
 
 def _with_positions(lines: DataFrame) -> DataFrame:
     data = _data_lines(lines)
-    positions = _field_positions(lines)
+    positions = bounded_broadcast(_field_positions(lines))
     joined = data.join(positions, data["export_id"] == positions["__eid"], "inner")
     return joined.withColumn("__count_ok", F.size("__fields") == F.col("__n_fields"))
 

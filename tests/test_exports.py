@@ -231,3 +231,15 @@ def test_prepare_export_writes_trimmed_data_and_sidecars(spark, data_root, scrat
         sidecar = spark.read.text(os.path.join(out, run, "sidecar", f"export_id={eid}")).collect()
         header = next(csv.reader([lines[10].rstrip("\r")]))
         assert [r["value"] for r in sidecar] == [",".join(clean_header_name_py(h) for h in header)]
+
+
+def test_lines_are_parsed_where_they_are(spark):
+    rows = spark.range(1, 100).selectExpr("id % 3 as export_id", "cast(id as int) as line_no", "'a,b' as line")
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, "-1")
+    try:
+        plan = exports.with_outcome(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(small, before)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
