@@ -7,6 +7,7 @@ all its occurrences with array operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -35,6 +36,17 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         start, done = stop, int(ends[stop - 1])
 
 
+def release_memory() -> None:
+    """Give memory that finished work left behind back to the system.
+
+    Spark keeps a Python worker for the tasks of later stages, which would otherwise need theirs on top.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim is not None:
+        trim(0)
+
+
 def with_text_columns(docs: DataFrame, text: str, make: Callable[[], Callable[[pa.Array], list]],
                       columns: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` with columns computed from its whole texts.
@@ -50,7 +62,7 @@ def with_text_columns(docs: DataFrame, text: str, make: Callable[[], Callable[[p
     schema = T.StructType([*source.schema.fields[:-1], *added.fields])
     target = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).fill_null("")
@@ -61,6 +73,10 @@ def with_text_columns(docs: DataFrame, text: str, make: Callable[[], Callable[[p
                 yield pa.RecordBatch.from_arrays(
                     [a if a.type == f.type else a.cast(f.type) for a, f in zip(arrays, target)], names=target.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from worked(batches)
+        release_memory()
+
     return source.mapInArrow(run, schema)
 
 
