@@ -59,6 +59,11 @@ def market_split_ratios(
     return agg.select(*[safe_ratio(F.col(f"in_{m}"), F.col(f"out_{m}")).alias(f"{m}_ratio") for m in measures])
 
 
+def report_columns(delivery: DataFrame, cols: DeliveryColumns = DEFAULT_COLUMNS) -> list[str]:
+    """The delivery columns that the monthly report is made of."""
+    return [cols.date, cols.campaign, cols.publisher_in(delivery.columns), cols.buy_model, cols.market, *_source_columns(cols)]
+
+
 def _report_frame(delivery: DataFrame, markets: DataFrame, cols: DeliveryColumns, *kept: str) -> DataFrame:
     publisher = cols.publisher_in(delivery.columns)
     require_columns(delivery, cols.date, cols.campaign, cols.buy_model, cols.market, *_source_columns(cols))
