@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adreach.llm.shingles import Bands, band_hashes, choose_bands, shingle_hashes
 from adreach.llm.texts import with_text_columns
 from adreach.operators.components import connected_components
+from adreach.operators.joins import split_listed
 from adreach.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -104,7 +105,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     bands = choose_bands(least, recall)
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    signed = cut_lineage(with_signatures(source, "text", bands))
+    signed = cut_lineage(with_signatures(source, "text", bands).drop("text"))
     worded = signed.where("words_hash is not null")
     copies = worded.groupBy("words_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     members = cut_lineage(signed.drop("bands").join(copies, "words_hash", "left").select(
@@ -117,12 +118,15 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     # Bands that gather the same texts again add nothing; the first of them is kept.
     buckets = buckets.groupBy("n", "who").agg(F.min(F.struct("band", "value")).alias("b")).select("b.*", "n")
     blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    dealt = (placed.join(buckets, ["band", "value"])
-             .withColumn("own", F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("doc_id", "band", "value", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    dealt = cut_lineage(
+        placed.join(buckets, ["band", "value"])
+        .withColumn("own", F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("doc_id", "band", "value", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     key = ["band", "value", "i", "j"]
-    together = dealt.join(source, "doc_id").repartition(*key).sortWithinPartitions(*key)
+    # Only texts that meet another one are moved.
+    _, met = split_listed(source, F.xxhash64("doc_id"), dealt.select(F.xxhash64("doc_id").alias("hash")).distinct())
+    together = dealt.join(met, "doc_id").repartition(*key).sortWithinPartitions(*key)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(group: pa.Table) -> tuple:

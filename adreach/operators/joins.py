@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A side is broadcast only when it has at most this many rows; a bigger side is
@@ -45,3 +45,22 @@ def drop_listed(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     key = values.columns[0]
     listed = bounded_broadcast(values.select(F.col(key).alias("__listed")).distinct())
     return df.join(listed, df[column] == listed["__listed"], "left_anti")
+
+
+def split_listed(rows: DataFrame, hashed: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: rows whose hash is not among ``hashes`` (column ``hash``), and those whose hash may be.
+
+    The hashes are marked in a bitmap that every task gets, 16 bits for each,
+    and rows whose bit is set form the second part, so no row is shuffled. A few
+    rows share a bit with a listed hash by chance and come along. ``hashes`` is
+    read twice.
+    """
+    size = F.lit(16 * hashes.count() + 1)
+    marked = hashes.select(F.pmod("hash", size).alias("place"))
+    pages = marked.groupBy(F.bitmap_bucket_number("place").alias("__page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits"))
+    placed = rows.withColumn("__place", F.pmod(hashed, size)).join(F.broadcast(pages), F.bitmap_bucket_number("__place") == F.col("__page"), "left")
+    bit = F.bitmap_bit_position("__place")
+    byte = F.conv(F.hex(F.substring("__bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return placed.where(~found).select(*rows.columns), placed.where(found).select(*rows.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adreach.config import CELL_KEY
 from adreach.functions.metrics import metric_columns
-from adreach.operators.joins import bounded_broadcast
+from adreach.operators.joins import bounded_broadcast, split_listed
 from adreach.operators.report import REPORT_KEYS, report_changes
 from adreach.session import cut_lineage
 
@@ -57,22 +57,13 @@ def latest_versions(rows: DataFrame, key: tuple[str, ...] = CELL_KEY) -> DataFra
 def split_single(rows: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """``rows`` in two parts: rows that are alone with their ``key`` (nulls equal), and those that may not be.
 
-    Only a hash of each key is shuffled to find the keys of several rows. They
-    are marked in a bitmap that every task gets, 16 bits for each, and rows whose
-    bit is set form the second part. A few single rows share a bit with such a
-    key by chance and come along. All rows of one key are in the same part.
+    Only a hash of each key is shuffled to find the keys of several rows. A few
+    single rows count as such by chance (``split_listed``). All rows of one key
+    are in the same part.
     """
     hashed = F.xxhash64(*key)
     repeated = cut_lineage(rows.groupBy(hashed.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
-    size = F.lit(16 * repeated.count() + 1)
-    marked = repeated.select(F.pmod("hash", size).alias("place"))
-    pages = marked.groupBy(F.bitmap_bucket_number("place").alias("__page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits"))
-    placed = rows.withColumn("__place", F.pmod(hashed, size)).join(F.broadcast(pages), F.bitmap_bucket_number("__place") == F.col("__page"), "left")
-    bit = F.bitmap_bit_position("__place")
-    byte = F.conv(F.hex(F.substring("__bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    several = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
-    return placed.where(~several).select(*rows.columns), placed.where(several).select(*rows.columns)
+    return split_listed(rows, hashed, repeated)
 
 
 def current_versions(rows: DataFrame, key: tuple[str, ...] = CELL_KEY) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from adreach.llm import near_duplicates
 from adreach.llm.near_duplicates import near_duplicate_classes
 from tests.llm.helpers import ODD_TEXTS, documents
 
@@ -41,3 +42,10 @@ def test_empty_table_and_repeated_ids(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
     twice = documents(spark, ["a b c d e f g", "other words here"])
     assert {tuple(r)[:3] for r in near_duplicate_classes(twice.union(twice)).collect()} == {(0, 0, 0), (1, 1, 0)}
+
+
+def test_texts_are_not_stored_again(spark, monkeypatch):
+    stored, store = [], near_duplicates.cut_lineage
+    monkeypatch.setattr(near_duplicates, "cut_lineage", lambda df: stored.append(df.columns) or store(df))
+    assert near_duplicate_classes(documents(spark)).count() == len(ODD_TEXTS)
+    assert stored and not any("text" in columns for columns in stored)

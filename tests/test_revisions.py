@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from adreach.operators.joins import split_listed
 from adreach.operators.revisions import current_versions, latest_versions, split_single
 
 KEY = ("a", "b")
@@ -38,3 +39,12 @@ def test_current_versions_are_the_latest_ones(versions):
 def test_without_repeated_keys_nothing_is_compared(versions):
     single, several = split_single(versions.where("b = 'x'"), KEY)
     assert (single.count(), several.count()) == (2000, 0)
+
+
+@pytest.mark.parametrize("listed", [[], range(0, 5000, 50), range(5000)])
+def test_rows_with_a_listed_hash_are_split_off(spark, listed):
+    hashes = spark.createDataFrame([(i,) for i in listed], "id long").select(F.xxhash64("id").alias("hash"))
+    absent, possible = ({r[0] for r in part.collect()} for part in split_listed(spark.range(5000), F.xxhash64("id"), hashes))
+    assert absent | possible == set(range(5000)) and not absent & possible
+    # One in sixteen others comes along by chance.
+    assert set(listed) <= possible and len(possible - set(listed)) < 500
