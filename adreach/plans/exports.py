@@ -99,9 +99,11 @@ def corrupt_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, out_dir: str) -> None:
-    """Classify every data line once and store it under ``outcome=delivery`` or
-    ``outcome=quarantine`` (quarantined lines keep their reason and text)."""
-    exports.with_outcome(lines).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    """Classify every data line once and store it with its ``outcome``, ``delivery`` or
+    ``quarantine`` (quarantined lines keep their reason and text).
+
+    The outcome is a column: a folder for each would have every task sort its lines by it."""
+    exports.with_outcome(lines).write.mode("errorifexists").parquet(out_dir)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

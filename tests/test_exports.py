@@ -243,3 +243,15 @@ def test_lines_are_parsed_where_they_are(spark):
     finally:
         spark.conf.set(small, before)
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_stored_lines_are_not_sorted_by_outcome(spark, data_root, scratch_dir):
+    from adreach.plans.exports import read_ingested, read_quarantine, write_ingest
+
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "export_lines.parquet"))
+    out = os.path.join(scratch_dir, "ingest")
+    write_ingest(lines, out)
+    # A folder for each outcome would make every task sort its lines.
+    assert not [name for name in os.listdir(out) if "=" in name]
+    assert read_ingested(spark, out).count() == exports.ingest_lines(lines).count() > 0
+    assert read_quarantine(spark, out).count() == exports.corrupt_lines(lines).count() > 0
