@@ -23,8 +23,12 @@ from pyspark.sql import DataFrame
 from adreach.llm.texts import PerWord, split_texts, spread, with_text_columns
 
 NONE = np.int64(np.iinfo(np.int64).max)
-# Symbols that the trees of one pass may hold together.
-PASS_SYMBOLS = 1 << 20
+# Symbols that the trees of one pass may hold together; each takes about 100 bytes while it lasts.
+PASS_SYMBOLS = 1 << 17
+# Texts encoded together, and words whose ids stay known. Every core has a worker process that
+# holds both, beside the memory of Spark itself, so they are kept small.
+SLICE_BYTES = 1 << 20
+KNOWN_WORDS = 100_000
 # Pieces longer than this are merged one at a time.
 ROW_SYMBOLS = 128
 
@@ -213,7 +217,7 @@ class WordEndCodec:
         self.inner = np.array([vocab[c] for c in characters])
         self.last = np.array([vocab[c + suffix] for c in characters])
         self.token_array = pa.array(self.tokens)
-        self.known = PerWord(self._encode_words)
+        self.known = PerWord(self._encode_words, KNOWN_WORDS)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         parts: list[list] = []
@@ -273,4 +277,4 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text: str = "text") ->
 
         return run
 
-    return with_text_columns(docs, text, make, "token_ids array<int>, decoded string")
+    return with_text_columns(docs, text, make, "token_ids array<int>, decoded string", SLICE_BYTES)

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,24 @@ def test_rows_and_long_pieces_merge_alike():
         assert merge_long(piece.tolist(), bpe.table) == memoryview(merged).cast("I").tolist()
 
 
+def test_many_pieces_are_merged_in_little_memory():
+    bpe, pieces = codec(tokenizer("word_bpe_49k.json")), 100_000
+    symbols = bpe.inner[np.random.default_rng(6).choice(list(b"aehnrst"), 8 * pieces)]
+    tracemalloc.start()
+    try:
+        assert len(merge_pieces(symbols, np.full(pieces, 8), bpe.table)) == pieces
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_known_words_stay_few():
+    bpe = codec(tokenizer("word_bpe_49k.json"))
+    for start in range(0, 400_000, 40_000):
+        bpe.encode(pa.array([" ".join(f"w{i}" for i in range(start, start + 40_000))]))
+    assert len(bpe.known.recent) + len(bpe.known.older) < 200_000
+
+
 def test_odd_rows_keep_other_columns(spark):
     df = with_token_ids(documents(spark, extra="token_ids source"), tokenizer("word_bpe_49k.json"))
     rows = {r["doc_id"]: r for r in df.collect()}
