@@ -50,12 +50,12 @@ def drop_listed(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
 def split_listed(rows: DataFrame, hashed: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``rows`` in two parts: rows whose hash is not among ``hashes`` (column ``hash``), and those whose hash may be.
 
-    The hashes are marked in a bitmap that every task gets, 16 bits for each,
+    The hashes are marked in a bitmap that every task gets, 32 bits for each,
     and rows whose bit is set form the second part, so no row is shuffled. A few
     rows share a bit with a listed hash by chance and come along. ``hashes`` is
     read twice.
     """
-    size = F.lit(16 * hashes.count() + 1)
+    size = F.lit(32 * hashes.count() + 1)
     marked = hashes.select(F.pmod("hash", size).alias("place"))
     pages = marked.groupBy(F.bitmap_bucket_number("place").alias("__page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits"))

@@ -61,7 +61,8 @@ def split_single(rows: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, Data
     single rows count as such by chance (``split_listed``). All rows of one key
     are in the same part.
     """
-    hashed = F.xxhash64(*key)
+    # 40 bits tell the keys of a large table apart, and less is shuffled than with 64.
+    hashed = F.shiftrightunsigned(F.xxhash64(*key), 24)
     repeated = cut_lineage(rows.groupBy(hashed.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
     return split_listed(rows, hashed, repeated)
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.config import DEFAULT_COLUMNS
+from adreach.config import CELL_KEY, DEFAULT_COLUMNS
 from adreach.functions.dates import month_of
 from adreach.functions.metrics import conditional_sum, metric_columns, total_sum
 from adreach.operators import markets, report, revisions
@@ -290,7 +290,9 @@ def report_as_of(spark: SparkSession, data_dir: str, as_of: list[date] | None =
 def report_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Published report figures that the new raw exports change, with old and new values."""
     delivery, listings = _inputs(spark, data_dir)
-    old = report.snapshot_monthly(latest_revision_rows(delivery, tables.exports(spark, data_dir)), listings)
+    # Versions of a cell are compared by shuffling them, so they hold only what the report reads.
+    columns = dict.fromkeys(("export_id", "line_no", *CELL_KEY, *report.report_columns(delivery)))
+    old = report.snapshot_monthly(latest_revision_rows(delivery.select(*columns), tables.exports(spark, data_dir)), listings)
     return report.restatements(old, refresh_monthly_report(spark, data_dir, out_dir))
 
 

@@ -51,6 +51,16 @@ def test_restatements(spark):
     assert report.restatements(old, old).count() == 0
 
 
+def test_restatements_compare_only_what_the_report_reads(spark, small_dir, scratch_dir, monkeypatch):
+    compared, latest = [], reports.latest_revision_rows
+    monkeypatch.setattr(reports, "latest_revision_rows", lambda rows, exports: compared.append(rows) or latest(rows, exports))
+    got = rows_of_spark(reports.report_restatements(spark, small_dir, scratch_dir))
+    assert not {"placement", "media_cost", "viewable_impressions"} & set(compared[0].columns)
+    whole = report.snapshot_monthly(latest(tables.delivery(spark, small_dir), tables.exports(spark, small_dir)), tables.markets(spark, small_dir))
+    new = report.snapshot_monthly(versioned.read_current(spark, f"{scratch_dir}/merge/delivery", tables.PARSED_SCHEMA), tables.markets(spark, small_dir))
+    assert got == rows_of_spark(report.restatements(whole, new))
+
+
 def test_refreshed_report_is_the_report_of_the_merged_rows(spark, data_root, scratch_dir):
     folder = os.path.join(data_root, "odd")
     got = rows_of_spark(reports.refresh_monthly_report(spark, folder, scratch_dir))

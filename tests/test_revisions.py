@@ -46,5 +46,5 @@ def test_rows_with_a_listed_hash_are_split_off(spark, listed):
     hashes = spark.createDataFrame([(i,) for i in listed], "id long").select(F.xxhash64("id").alias("hash"))
     absent, possible = ({r[0] for r in part.collect()} for part in split_listed(spark.range(5000), F.xxhash64("id"), hashes))
     assert absent | possible == set(range(5000)) and not absent & possible
-    # One in sixteen others comes along by chance.
-    assert set(listed) <= possible and len(possible - set(listed)) < 500
+    # One in thirty-two others comes along by chance.
+    assert set(listed) <= possible and len(possible - set(listed)) < 230
