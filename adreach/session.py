@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,3 +49,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows that the caller holds, as a table.
+
+    They are handed over as an Arrow table: Spark would start a Python worker on
+    every core to read a list of tuples.
+    """
+    target = to_arrow_schema(T.StructType.fromDDL(schema))
+    columns = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(target)]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, schema=target))

@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adreach.session import small_table
+
 COMMIT_SCHEMA = "seq long, batch long, path string, committed_at long"
 
 
@@ -29,11 +31,11 @@ def commits(spark: SparkSession, table: str) -> DataFrame:
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+        return small_table(spark, [], COMMIT_SCHEMA)
 
 
 def _commit(spark: SparkSession, table: str, seq: int, batch: int | None, path: str) -> None:
-    record = spark.createDataFrame([(seq, batch, path, time.time_ns())], COMMIT_SCHEMA)
+    record = small_table(spark, [(seq, batch, path, time.time_ns())], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{table}/_commits")
 
 
@@ -67,7 +69,7 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
     path = current_version(spark, table)
     if path is None:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -137,7 +139,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     paths = [snapshot[1]] if snapshot else []
     paths += committed_batch_paths(spark, table, after=snapshot[0] if snapshot else None)
     if not paths:
-        return spark.createDataFrame([], full)
+        return small_table(spark, [], full)
     return spark.read.schema(full).parquet(*paths)
 
 
@@ -157,6 +159,6 @@ def compact(spark: SparkSession, table: str, schema: str, consolidate) -> int |
     stored = read_batches(spark, table, schema).where(F.col("batch") <= upto)
     path = f"{table}/snapshot-{upto}-{uuid.uuid4().hex}"
     consolidate(stored).withColumn("batch", F.lit(upto).cast("long")).write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(upto, path, time.time_ns())], SNAPSHOT_SCHEMA)
+    record = small_table(spark, [(upto, path, time.time_ns())], SNAPSHOT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{table}/_snapshots")
     return upto

@@ -1,7 +1,9 @@
 """Committed folders: a replayed batch is skipped, an uncommitted folder is ignored."""
 
 import os
+from datetime import date
 
+from adreach.session import small_table
 from adreach.sources import versioned
 
 
@@ -42,3 +44,11 @@ def test_snapshot_then_later_batches(spark, scratch_dir):
     stored = versioned.read_batches(spark, table, "k string, v long")
     assert sorted(tuple(r) for r in total(stored).collect()) == [("a", 14), ("b", 6), ("c", 5)]
     assert stored.count() == 4  # three snapshot rows and one later batch
+
+
+def test_small_tables_need_no_python_worker(spark):
+    rows = [(1, None, date(2024, 1, 31)), (None, "é", None)]
+    table = small_table(spark, rows, "a bigint, b string, c date")
+    assert [tuple(r) for r in table.collect()] == rows
+    assert small_table(spark, [], "a bigint, b string").collect() == []
+    assert "ExistingRDD" not in table._jdf.queryExecution().toString()
